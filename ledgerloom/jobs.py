@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom import CORRECTED, REFERENCE
 from ledgerloom.plans import cleaning as cl
 from ledgerloom.plans import features as feat
+from ledgerloom.plans import ingest as ing
+from ledgerloom.plans import reports as rep
 from ledgerloom.plans.cleaning import CleanTables
 from ledgerloom.plans.training import build_training_set
 from ledgerloom.sources.raw import RawTables
 from ledgerloom.sources.store import TableStore
+from ledgerloom.streaming import ledger as streams
 
 
 def _clean(spark: SparkSession, tables_dir: str, mode: str = REFERENCE) -> CleanTables:
@@ -211,3 +214,206 @@ def build_loan_training_set_corrected(spark, tables_dir, location=None):
     """Build and store the corrected training table (one row per loan and owner profile)."""
     store = TableStore(spark, "bank", location)
     return build_training_set(RawTables(spark, tables_dir), store, CORRECTED)
+
+
+# Reports --------------------------------------------------------------------------------
+
+
+
+def dedupe_trans(spark, tables_dir):
+    """The clean ledger with each trans_id once."""
+    return rep.dedupe_trans(_clean(spark, tables_dir)["trans"])
+
+
+def default_rate_by_district(spark, tables_dir):
+    """Per account district: loans, defaults and default rate."""
+    t = _clean(spark, tables_dir)
+    return rep.default_rate_by_district(t["loan"], t["account"])
+
+
+def default_rate_by_age_bracket(spark, tables_dir):
+    """Per applicant age bracket: loans, defaults and default rate."""
+    return rep.default_rate_by_age_bracket(
+        applicant_age_brackets(spark, tables_dir), _clean(spark, tables_dir)["loan"]
+    )
+
+
+def loan_portfolio_summary(spark, tables_dir):
+    """Loan book by grant year and status."""
+    return rep.loan_portfolio_summary(_clean(spark, tables_dir)["loan"])
+
+
+def standing_order_profile(spark, tables_dir):
+    """Per account: standing orders by purpose."""
+    return rep.standing_order_profile(_clean(spark, tables_dir)["order"])
+
+
+def counterparty_bank_flows(spark, tables_dir):
+    """Per counterparty bank and direction: transfers, value and accounts."""
+    return rep.counterparty_bank_flows(_clean(spark, tables_dir)["trans"])
+
+
+def profile_columns(spark, tables_dir):
+    """Distinct values of the decoded ledger code columns with counts and byte lengths."""
+    return rep.profile_columns(_clean(spark, tables_dir)["trans"])
+
+
+def profile_columns_approx(spark, tables_dir):
+    """Per raw ledger column: rows, NULLs and approximate distinct values."""
+    return rep.profile_columns_approx(RawTables(spark, tables_dir)["trans"])
+
+
+def balance_quantiles_by_label(spark, tables_dir):
+    """Approximate pre-loan balance percentiles for defaulted and repaid loans."""
+    return rep.balance_quantiles_by_label(_history(spark, tables_dir))
+
+
+def distinct_counterparties_approx(spark, tables_dir):
+    """Per account: approximate distinct counterparty accounts."""
+    return rep.distinct_counterparties_approx(_clean(spark, tables_dir)["trans"])
+
+
+def active_accounts_by_month_approx(spark, tables_dir):
+    """Per month: ledger rows and approximate distinct active accounts."""
+    return rep.active_accounts_by_month_approx(_clean(spark, tables_dir)["trans"])
+
+
+def preview_payment_orders(spark, tables_dir):
+    """Five cleaned standing orders."""
+    return rep.preview(_clean(spark, tables_dir)["order"], 5)
+
+
+def loan_history_lookup(spark, tables_dir, loan_id=None):
+    """The pre-loan ledger of one loan; by default the loan on the busiest account (most
+    ledger rows, lowest account id on ties), found with a scalar subquery."""
+    from pyspark.sql import functions as F
+
+    t = _clean(spark, tables_dir)
+    trans, loan = t["trans"], t["loan"]
+    if loan_id is None:
+        busiest = (
+            trans.where(F.col("account_id").isNotNull())
+            .groupBy("account_id")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .orderBy(F.desc("n"), "account_id")
+            .limit(1)
+            .select("account_id")
+            .scalar()
+        )
+        chosen = loan.where(F.col("account_id") == busiest)
+        return feat.transactions_before_loan(trans, chosen)
+    return rep.loan_history_lookup(trans, loan, loan_id)
+
+
+def transfers_out_before_loan(spark, tables_dir):
+    """Pre-loan outgoing transfers."""
+    return rep.transfers_out_before_loan(_history(spark, tables_dir))
+
+
+def trans_missing_operation(spark, tables_dir):
+    """Ledger rows with a missing or undecodable operation."""
+    return rep.trans_missing_operation(_clean(spark, tables_dir)["trans"])
+
+
+def distinct_trans_symbols(spark, tables_dir):
+    """Distinct decoded transaction symbols."""
+    return rep.distinct_trans_symbols(_clean(spark, tables_dir)["trans"])
+
+
+def order_symbol_lengths(spark, tables_dir):
+    """Standing-order purposes with byte lengths and counts."""
+    return rep.order_symbol_lengths(_clean(spark, tables_dir)["order"])
+
+
+def top_negative_balance_months(spark, tables_dir):
+    """The twenty loan-months with the most negative-balance rows before the loan."""
+    return rep.top_negative_balance_months(feat.monthly_negative_balance(_history(spark, tables_dir)))
+
+
+def client_account_links(spark, tables_dir):
+    """Per client: accounts owned, used and in all."""
+    return rep.client_account_links(_clean(spark, tables_dir)["disp"])
+
+
+def latest_balance_before_loan(spark, tables_dir):
+    """Per loan: the last ledger balance before the loan date."""
+    t = _clean(spark, tables_dir)
+    return rep.latest_balance_before_loan(t["trans"], t["loan"])
+
+
+def account_monthly_summary(spark, tables_dir):
+    """Per account and month: transactions, credits, debits and balance range."""
+    return rep.account_monthly_summary(_clean(spark, tables_dir)["trans"])
+
+
+def balance_continuity_check(spark, tables_dir):
+    """Ledger rows whose balance breaks the running balance."""
+    return rep.balance_continuity_check(_clean(spark, tables_dir)["trans"])
+
+
+def validate_references(spark, tables_dir):
+    """Per relation: rows, NULL keys and orphans."""
+    return rep.validate_references(_clean(spark, tables_dir))
+
+
+# Publishing and validation ---------------------------------------------------------------
+
+def load_bank_tables(spark, tables_dir, location=None):
+    """Clean the eight extracts and publish them under the namespace ``bank``."""
+    return ing.load_bank_tables(RawTables(spark, tables_dir), TableStore(spark, "bank", location))
+
+
+def validate_raw_trans(spark, tables_dir, location=None):
+    """Store valid ledger rows cleaned and quarantine failing rows with reasons."""
+    raw = RawTables(spark, tables_dir)
+    return ing.validate_raw_trans(raw["trans"], raw["account"], TableStore(spark, "bank", location))
+
+
+# Streams ----------------------------------------------------------------------------------
+
+
+
+def _stream_paths(spark, job, tables_dir, location):
+    import hashlib
+
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return streams.StreamPaths(spark, f"{job}/{tag}", location)
+
+
+def _ledger_stream(spark, tables_dir):
+    return streams.raw_trans_stream(spark, tables_dir, "raw_trans*.parquet")
+
+
+def stream_ingest_trans(spark, tables_dir, location=None):
+    """Stream the raw ledger into a clean table holding each trans_id once."""
+    paths = _stream_paths(spark, "ingest_trans", tables_dir, location)
+    return streams.ingest_trans(spark, _ledger_stream(spark, tables_dir), paths)
+
+
+def stream_account_monthly_totals(spark, tables_dir, location=None):
+    """Stream the raw ledger into per-account monthly totals."""
+    paths = _stream_paths(spark, "account_monthly_totals", tables_dir, location)
+    return streams.account_monthly_totals(spark, _ledger_stream(spark, tables_dir), paths)
+
+
+def stream_first_negative_balance(spark, tables_dir, location=None):
+    """Stream the raw ledger and track each account's first negative balance."""
+    paths = _stream_paths(spark, "first_negative_balance", tables_dir, location)
+    return streams.first_negative_balance(spark, _ledger_stream(spark, tables_dir), paths)
+
+
+def stream_loan_behavior_features(spark, tables_dir, location=None):
+    """Stream the raw ledger and keep corrected per-loan features current."""
+    paths = _stream_paths(spark, "loan_behavior_features", tables_dir, location)
+    loan = _clean(spark, tables_dir)["loan"]
+    return streams.loan_behavior_features(spark, _ledger_stream(spark, tables_dir), loan, paths)
+
+
+# Model ------------------------------------------------------------------------------------
+
+def default_risk_model(spark, tables_dir, location=None):
+    """Out-of-sample default probabilities from a model on the corrected training table."""
+    from ledgerloom.plans.model import default_scores
+
+    training = build_loan_training_set_corrected(spark, tables_dir, location)
+    return default_scores(training)
