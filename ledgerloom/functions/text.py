@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 
 def strip_cr(col: Column) -> Column:
     """Remove any trailing carriage returns."""
-    return F.regexp_replace(col, r"\r+\z", "")
+    return F.rtrim(col, F.lit("\r"))
 
 
 def unquote(col: Column) -> Column:
-    """Remove trailing CRs, then one enclosing pair of double quotes."""
-    return F.regexp_replace(strip_cr(col), r'(?s)^"(.*)"\z', "$1")
+    """Remove trailing CRs, then one enclosing pair of double quotes.
+
+    Plain string functions rather than a regular expression: this runs on every text field
+    of every raw row, and codegen'd prefix and suffix tests cost a fraction of a regex match.
+    """
+    text = strip_cr(col)
+    quoted = text.startswith('"') & text.endswith('"') & (F.length(text) >= 2)
+    return F.when(quoted, text.substr(F.lit(2), F.length(text) - 2)).otherwise(text)
 
 
 def code_key(col: Column) -> Column:
