@@ -31,3 +31,14 @@ def mean_if(cond: Column, value: Column, places: int, type_: str) -> Column:
 def exists_flag(col: Column) -> Column:
     """1 when an outer-joined column matched (is not NULL), else 0."""
     return F.when(col.isNotNull(), F.lit(1)).otherwise(F.lit(0))
+
+
+def approx_distinct(col: Column, lg_k: int = 14) -> Column:
+    """Estimated number of distinct non-NULL values: a mergeable HyperLogLog sketch
+    (DataSketches, 2^lg_k buckets; relative standard error about 0.8% at lg_k 14).
+
+    The sketch is a compact binary buffer, so partial aggregation stays cheap however many
+    columns are profiled at once. Accepts integers, strings and binary values; hash a
+    combination of columns with ``F.xxhash64`` to count distinct tuples.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.aggregates import approx_distinct
+
 
 def value_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     """Every distinct value of each column, NULL included: column_name, value, rows and
@@ -31,13 +33,13 @@ def value_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def column_profile_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """One row per column: exact row and NULL counts and a HyperLogLog++ estimate of the
-    distinct non-NULL values (relative standard deviation ``rsd``), in one pass."""
+def column_profile_approx(df: DataFrame, lg_k: int = 14) -> DataFrame:
+    """One row per column: exact row and NULL counts and a HyperLogLog estimate of the
+    distinct non-NULL values (see ``approx_distinct``), in one pass."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(df.columns):
         aggs.append(F.count(F.col(c)).alias(f"_n{i}"))
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}"))
+        aggs.append(approx_distinct(F.col(c), lg_k).alias(f"_d{i}"))
     one_row = df.agg(*aggs)
     entries = F.explode(
         F.array(

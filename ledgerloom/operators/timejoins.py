@@ -25,19 +25,21 @@ def join_before_cutoff(
     entity_columns: list[str],
     hot_share: float | None = 0.02,
     salt_buckets: int = 32,
+    salt_columns: list[str] | None = None,
 ) -> DataFrame:
     """Every event with ``event_time < cutoff_time`` of an entity sharing ``key``.
 
     Returns ``event_columns`` (taken from events) followed by ``entity_columns`` (taken from
     entities; they must not repeat event column names). NULL keys or times never match.
     Repeated events give repeated rows. Keys holding more than ``hot_share`` of the events
-    are salted over ``salt_buckets`` tasks (``hot_share=None`` disables this).
+    are salted over ``salt_buckets`` tasks (``hot_share=None`` disables this), by a hash of
+    ``salt_columns`` (an event id is enough and cheap to hash; all columns by default).
     """
     hot = hot_keys(events, key, hot_share) if hot_share else None
     cond = F.col(f"e.{event_time}") < F.col(f"x.{cutoff_time}")
     joined = skew_join(
         events, entities, key, "inner", cond, hot=hot, buckets=salt_buckets,
-        left_alias="e", right_alias="x",
+        salt_columns=salt_columns, left_alias="e", right_alias="x",
     )
     return joined.select(
         *[F.col(f"e.{c}").alias(c) for c in event_columns],
@@ -56,6 +58,7 @@ def latest_before(
     value_columns: list[str],
     hot_share: float | None = 0.02,
     salt_buckets: int = 32,
+    salt_columns: list[str] | None = None,
 ) -> DataFrame:
     """As-of lookup: per entity, the event with the greatest ``order_columns`` (lexicographic,
     e.g. date then id) among events strictly before its cutoff on the same key.
@@ -72,6 +75,7 @@ def latest_before(
         entity_columns=[entity_id],
         hot_share=hot_share,
         salt_buckets=salt_buckets,
+        salt_columns=salt_columns,
     )
     best = matched.groupBy(entity_id).agg(
         F.max(F.struct(*[F.col(c) for c in fields])).alias("_best")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import exact_mean
 from ledgerloom.functions.text import is_owner, starts_with_ci
-from ledgerloom.operators.aggregates import sum_if
+from ledgerloom.operators.aggregates import approx_distinct, sum_if
 from ledgerloom.operators.dedupe import keep_one_per_key
 from ledgerloom.operators.profile import column_profile_approx, value_profile
 from ledgerloom.operators.timejoins import latest_before
@@ -109,7 +109,7 @@ def profile_columns(trans: DataFrame) -> DataFrame:
 
 def profile_columns_approx(raw_trans: DataFrame) -> DataFrame:
     """Per raw ledger column: exact rows and NULLs and an approximate distinct count."""
-    return column_profile_approx(raw_trans, rsd=0.01)
+    return column_profile_approx(raw_trans)
 
 
 def balance_quantiles_by_label(history: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def distinct_counterparties_approx(trans: DataFrame) -> DataFrame:
     return (
         trans.where(C("account_id").isNotNull() & C("bank").isNotNull() & C("account").isNotNull())
         .groupBy("account_id")
-        .agg(F.approx_count_distinct(F.struct("bank", "account"), 0.01).alias("counterparties"))
+        .agg(approx_distinct(F.xxhash64("bank", "account")).alias("counterparties"))
     )
 
 
@@ -139,7 +139,7 @@ def active_accounts_by_month_approx(trans: DataFrame) -> DataFrame:
         .groupBy(F.year("date").alias("year"), F.month("date").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.approx_count_distinct("account_id", 0.01).alias("active_accounts"),
+            approx_distinct(C("account_id")).alias("active_accounts"),
         )
     )
 
@@ -204,6 +204,7 @@ def latest_balance_before_loan(trans: DataFrame, loan: DataFrame) -> DataFrame:
     found = latest_before(
         events, loans, key="account_id", event_time="date", cutoff_time="ldate",
         entity_id="loan_id", order_columns=["date", "trans_id"], value_columns=["balance"],
+        salt_columns=["trans_id"],
     )
     return found.select("loan_id", "trans_id", C("date").alias("trans_date"), "balance")
 
