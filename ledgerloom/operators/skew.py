@@ -1,11 +1,16 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A ledger is keyed by account, and one busy account may hold a third of all rows. A plain
-shuffle join sends every row of that account to one task. ``skew_join`` finds such hot
-keys exactly (a partial-aggregated count per key, one column read) and spreads their rows
-over ``buckets`` salts derived deterministically from the row's own values, while the
-other side's rows for a hot key are replicated once per salt. Keys below the threshold
-keep salt 0 and join exactly as before, so results are identical to the plain join.
+shuffle join sends every row of that account to one task. ``skew_join`` avoids that in one
+of two ways:
+
+* If the right side has at most ``broadcast_rows`` rows (counted, not estimated), it is
+  broadcast: the left side is never shuffled, so no key can concentrate in one task.
+* Otherwise it finds the hot keys of the left side exactly (a partial-aggregated count
+  per key, one column read) and spreads their rows over ``buckets`` salts derived
+  deterministically from the row's own values, while the right side's rows for a hot key
+  are replicated once per salt. Keys below the threshold keep salt 0 and join exactly as
+  before, so results are identical to the plain join.
 
 The hot-key table has at most ``1 / min_share`` rows by construction, so broadcasting it is
 safe whatever the data size.
@@ -33,36 +38,45 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.02) -> DataFrame:
     return counts.where(F.col("_n") > total * F.lit(min_share)).select(key)
 
 
+# Largest right side (in rows) that is broadcast instead of shuffled.
+BROADCAST_ROWS = 1_000_000
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
     how: str = "inner",
     condition: Column | None = None,
-    hot: DataFrame | None = None,
+    hot_share: float | None = 0.02,
     buckets: int = 32,
     salt_columns: list[str] | None = None,
     left_alias: str = "l",
     right_alias: str = "r",
+    broadcast_rows: int | None = BROADCAST_ROWS,
 ) -> DataFrame:
     """Join ``left`` and ``right`` on ``key`` (plus an optional residual ``condition`` over
-    the aliases), salting the hot keys of ``left``.
+    the aliases) without letting a hot key of ``left`` land in one task.
 
-    ``hot`` is a DataFrame of hot key values (see ``hot_keys``); when None, the plain join
-    is planned. ``salt_columns`` are the left columns hashed to pick a salt (all of them by
-    default); equal rows get equal salts, so recomputation after a lost task is stable.
-    Supported ``how``: inner, left, left_semi, left_anti. The result has the left alias
-    ``left_alias`` and the right alias ``right_alias`` for column references.
+    The right side is broadcast when it has at most ``broadcast_rows`` rows; otherwise the
+    keys holding more than ``hot_share`` of the left rows are salted over ``buckets``
+    (``hot_share=None`` plans the plain shuffle join). ``salt_columns`` are the left
+    columns hashed to pick a salt (all of them by default); equal rows get equal salts, so
+    recomputation after a lost task is stable. Supported ``how``: inner, left, left_semi,
+    left_anti. Columns are referenced through ``left_alias`` and ``right_alias``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
     l = left.alias(left_alias)
     r = right.alias(right_alias)
     cond = F.col(f"{left_alias}.{key}") == F.col(f"{right_alias}.{key}")
-    if hot is None:
-        if condition is not None:
-            cond = cond & condition
+    if condition is not None:
+        cond = cond & condition
+    if broadcast_rows is not None and right.count() <= broadcast_rows:
+        return l.join(F.broadcast(r), cond, how)
+    if hot_share is None:
         return l.join(r, cond, how)
+    hot = hot_keys(left, key, hot_share)
 
     marks = F.broadcast(hot.select(F.col(key), F.lit(True).alias(HOT)))
     cols = salt_columns or left.columns
@@ -91,8 +105,6 @@ def skew_join(
         .alias(right_alias)
     )
     cond = cond & (F.col(f"{left_alias}.{SALT}") == F.col(f"{right_alias}.{SALT}"))
-    if condition is not None:
-        cond = cond & condition
     joined = salted_left.join(replicated_right, cond, how)
     if how in ("left_semi", "left_anti"):
         return joined.drop(SALT)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.skew import hot_keys, skew_join
+from ledgerloom.operators.skew import BROADCAST_ROWS, skew_join
 
 
 def join_before_cutoff(
@@ -26,20 +26,22 @@ def join_before_cutoff(
     hot_share: float | None = 0.02,
     salt_buckets: int = 32,
     salt_columns: list[str] | None = None,
+    broadcast_rows: int | None = BROADCAST_ROWS,
 ) -> DataFrame:
     """Every event with ``event_time < cutoff_time`` of an entity sharing ``key``.
 
     Returns ``event_columns`` (taken from events) followed by ``entity_columns`` (taken from
     entities; they must not repeat event column names). NULL keys or times never match.
-    Repeated events give repeated rows. Keys holding more than ``hot_share`` of the events
+    Repeated events give repeated rows. Entities are broadcast when there are at most
+    ``broadcast_rows`` of them; otherwise keys holding more than ``hot_share`` of the events
     are salted over ``salt_buckets`` tasks (``hot_share=None`` disables this), by a hash of
     ``salt_columns`` (an event id is enough and cheap to hash; all columns by default).
+    See ``operators.skew``.
     """
-    hot = hot_keys(events, key, hot_share) if hot_share else None
     cond = F.col(f"e.{event_time}") < F.col(f"x.{cutoff_time}")
     joined = skew_join(
-        events, entities, key, "inner", cond, hot=hot, buckets=salt_buckets,
-        salt_columns=salt_columns, left_alias="e", right_alias="x",
+        events, entities, key, "inner", cond, hot_share=hot_share, buckets=salt_buckets,
+        salt_columns=salt_columns, left_alias="e", right_alias="x", broadcast_rows=broadcast_rows,
     )
     return joined.select(
         *[F.col(f"e.{c}").alias(c) for c in event_columns],
@@ -59,6 +61,7 @@ def latest_before(
     hot_share: float | None = 0.02,
     salt_buckets: int = 32,
     salt_columns: list[str] | None = None,
+    broadcast_rows: int | None = BROADCAST_ROWS,
 ) -> DataFrame:
     """As-of lookup: per entity, the event with the greatest ``order_columns`` (lexicographic,
     e.g. date then id) among events strictly before its cutoff on the same key.
@@ -76,6 +79,7 @@ def latest_before(
         hot_share=hot_share,
         salt_buckets=salt_buckets,
         salt_columns=salt_columns,
+        broadcast_rows=broadcast_rows,
     )
     best = matched.groupBy(entity_id).agg(
         F.max(F.struct(*[F.col(c) for c in fields])).alias("_best")

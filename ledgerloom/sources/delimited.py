@@ -46,18 +46,3 @@ def read_delimited(spark: SparkSession, path: str, table: str) -> DataFrame:
         ]
     )
 
-
-def write_delimited(df: DataFrame, path: str) -> None:
-    """Write a raw-layout DataFrame as a delimited extract (header, ``;``, values as-is)."""
-    (
-        df.write.mode("overwrite")
-        .option("sep", ";")
-        .option("header", True)
-        .option("quote", "\u0000")
-        .option("escape", "\u0000")
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
