@@ -17,6 +17,7 @@ from ledgerloom.plans import ingest as ing
 from ledgerloom.plans import reports as rep
 from ledgerloom.plans.cleaning import CleanTables
 from ledgerloom.plans.training import build_training_set
+from ledgerloom.operators.skew import keep_matching_keys
 from ledgerloom.sources.raw import RawTables
 from ledgerloom.sources.store import TableStore
 from ledgerloom.streaming import ledger as streams
@@ -26,9 +27,16 @@ def _clean(spark: SparkSession, tables_dir: str, mode: str = REFERENCE) -> Clean
     return CleanTables(RawTables(spark, tables_dir), mode)
 
 
+def _loan_ledger(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The clean ledger restricted to accounts with a loan (filtered before cleaning, so
+    only those rows are cleaned), and the clean loans."""
+    raw = RawTables(spark, tables_dir)
+    loan = cl.clean_loan(raw["loan"])
+    return cl.clean_trans(keep_matching_keys(raw["trans"], loan, "account_id")), loan
+
+
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _clean(spark, tables_dir)
-    return feat.transactions_before_loan(t["trans"], t["loan"])
+    return feat.transactions_before_loan(*_loan_ledger(spark, tables_dir))
 
 
 # Cleaning -------------------------------------------------------------------------------
@@ -288,11 +296,11 @@ def loan_history_lookup(spark, tables_dir, loan_id=None):
     ledger rows, lowest account id on ties), found with a scalar subquery."""
     from pyspark.sql import functions as F
 
-    t = _clean(spark, tables_dir)
-    trans, loan = t["trans"], t["loan"]
+    trans, loan = _loan_ledger(spark, tables_dir)
     if loan_id is None:
         busiest = (
-            trans.where(F.col("account_id").isNotNull())
+            RawTables(spark, tables_dir)["trans"]
+            .where(F.col("account_id").isNotNull())
             .groupBy("account_id")
             .agg(F.count(F.lit(1)).alias("n"))
             .orderBy(F.desc("n"), "account_id")
@@ -337,8 +345,7 @@ def client_account_links(spark, tables_dir):
 
 def latest_balance_before_loan(spark, tables_dir):
     """Per loan: the last ledger balance before the loan date."""
-    t = _clean(spark, tables_dir)
-    return rep.latest_balance_before_loan(t["trans"], t["loan"])
+    return rep.latest_balance_before_loan(*_loan_ledger(spark, tables_dir))
 
 
 def account_monthly_summary(spark, tables_dir):

@@ -109,3 +109,19 @@ def skew_join(
     if how in ("left_semi", "left_anti"):
         return joined.drop(SALT)
     return joined.drop(F.col(f"{left_alias}.{SALT}")).drop(F.col(f"{right_alias}.{SALT}"))
+
+
+def keep_matching_keys(
+    df: DataFrame, other: DataFrame, key: str, broadcast_rows: int | None = BROADCAST_ROWS
+) -> DataFrame:
+    """Rows of ``df`` whose ``key`` occurs in ``other``, when the distinct keys of ``other``
+    number at most ``broadcast_rows`` (a broadcast semi join that never shuffles ``df``);
+    otherwise ``df`` unchanged, leaving the work to the join that follows.
+
+    Apply it to raw rows before expensive per-row projections such as cleaning: the
+    optimizer does not move a semi join below a projection by itself.
+    """
+    keys = other.select(key).where(F.col(key).isNotNull()).distinct()
+    if broadcast_rows is None or keys.count() > broadcast_rows:
+        return df
+    return df.join(F.broadcast(keys), key, "left_semi")

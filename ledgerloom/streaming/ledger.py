@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.skew import keep_matching_keys
 from ledgerloom.plans import features as feat
 from ledgerloom.plans.cleaning import clean_trans
 from ledgerloom.sources.raw import RAW_SCHEMAS
@@ -181,7 +182,7 @@ def loan_behavior_features(
     when the current result is read, so they are exact whatever the batch boundaries.
     """
     terms = feat.loan_terms(loan)
-    ledger = clean_trans(stream).dropDuplicates(["trans_id"])
+    ledger = clean_trans(keep_matching_keys(stream, loan, "account_id")).dropDuplicates(["trans_id"])
     history = (
         ledger.join(terms, "account_id")
         .where(C("date") < C("ldate"))
