@@ -363,6 +363,16 @@ def validate_references(spark, tables_dir):
     return rep.validate_references(_clean(spark, tables_dir))
 
 
+def loan_vintage_default_rate(spark, tables_dir):
+    """Per grant quarter and term: loans, defaults, default rate and principal."""
+    return rep.loan_vintage_default_rate(_clean(spark, tables_dir)["loan"])
+
+
+def loan_debt_to_income(spark, tables_dir):
+    """Per loan: average monthly credits and debits before the loan, instalment share."""
+    return rep.loan_debt_to_income(_history(spark, tables_dir))
+
+
 # Publishing and validation ---------------------------------------------------------------
 
 def load_bank_tables(spark, tables_dir, location=None):

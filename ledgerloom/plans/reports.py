@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.numbers import exact_mean
+from ledgerloom.functions.numbers import exact_mean, exact_ratio
 from ledgerloom.functions.text import is_owner, starts_with_ci
 from ledgerloom.operators.aggregates import approx_distinct, sum_if
 from ledgerloom.operators.dedupe import keep_one_per_key
@@ -292,3 +292,47 @@ def validate_references(tables) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def loan_vintage_default_rate(loan: DataFrame) -> DataFrame:
+    """Per grant-year quarter (vintage) and term in months: loans, defaults, default rate
+    and principal. Comparing vintages of equal term shows whether newer lending defaults
+    more often at the same age. A NULL grant date forms its own vintage."""
+    label = default_label(C("status"))
+    return loan.groupBy(
+        F.year("date").alias("year"), F.quarter("date").alias("quarter"), "duration"
+    ).agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.sum(label).cast("bigint").alias("defaults"),
+        (F.sum(label) / F.count(F.lit(1))).cast("double").alias("default_rate"),
+        F.sum("amount").cast("bigint").alias("total_amount"),
+    )
+
+
+def loan_debt_to_income(history: DataFrame) -> DataFrame:
+    """Per loan with pre-loan ledger rows: the calendar months with activity, average
+    monthly credits (deposit rows) and debits (all other rows) over those months, and the
+    instalment as a share of average monthly credits (``dti``; NULL without credits).
+
+    Two partial-aggregated levels: per loan and month, then per loan.
+    """
+    deposit = C("type") == F.lit("deposit")
+    monthly = history.groupBy("loan_id", F.year("date"), F.month("date")).agg(
+        F.sum(F.when(deposit, C("amount")).otherwise(0)).alias("_in"),
+        F.sum(F.when(~deposit, C("amount")).otherwise(0)).alias("_out"),
+        F.max("payments").alias("_pmt"),
+    )
+    per_loan = monthly.groupBy("loan_id").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.sum("_in").alias("_in"),
+        F.sum("_out").alias("_out"),
+        F.max("_pmt").alias("payments"),
+    )
+    return per_loan.select(
+        "loan_id",
+        "months",
+        exact_ratio(C("_in"), C("months"), 2, "decimal(16,2)").alias("avg_monthly_credit"),
+        exact_ratio(C("_out"), C("months"), 2, "decimal(16,2)").alias("avg_monthly_debit"),
+        "payments",
+        exact_ratio(C("payments") * C("months"), C("_in"), 4, "decimal(14,4)").alias("dti"),
+    )
