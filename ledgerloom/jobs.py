@@ -8,6 +8,8 @@ the session's ``spark.checkpoint.dir`` (or the ``location`` given).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import CORRECTED, REFERENCE
@@ -19,10 +21,18 @@ from ledgerloom.plans.cleaning import CleanTables
 from ledgerloom.plans.training import build_training_set
 from ledgerloom.operators.skew import keep_matching_keys
 from ledgerloom.sources.raw import RawTables
-from ledgerloom.sources.store import TableStore
+from ledgerloom.sources.store import TableStore, shared_folder
 from ledgerloom.streaming import ledger as streams
 
 
+def _store(spark: SparkSession, tables_dir: str, location: str | None, namespace: str = "bank") -> TableStore:
+    """The table store for results derived from ``tables_dir``: a subfolder of the shared
+    folder per input folder, so jobs over different inputs never replace each other's
+    tables, while reruns over the same input replace their own."""
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return TableStore(spark, namespace, f"{shared_folder(spark, location)}/{tag}")
+
+
 def _clean(spark: SparkSession, tables_dir: str, mode: str = REFERENCE) -> CleanTables:
     return CleanTables(RawTables(spark, tables_dir), mode)
 
@@ -214,13 +224,13 @@ def loan_default_label(spark, tables_dir):
 
 def build_loan_training_set(spark, tables_dir, location=None):
     """Build and store the training table and its intermediates (reference grain)."""
-    store = TableStore(spark, "bank", location)
+    store = _store(spark, tables_dir, location)
     return build_training_set(RawTables(spark, tables_dir), store, REFERENCE)
 
 
-def build_loan_training_set_corrected(spark, tables_dir, location=None):
+def build_loan_training_set_corrected(spark, tables_dir, location=None, namespace="bank"):
     """Build and store the corrected training table (one row per loan and owner profile)."""
-    store = TableStore(spark, "bank", location)
+    store = _store(spark, tables_dir, location, namespace)
     return build_training_set(RawTables(spark, tables_dir), store, CORRECTED)
 
 
@@ -377,13 +387,13 @@ def loan_debt_to_income(spark, tables_dir):
 
 def load_bank_tables(spark, tables_dir, location=None):
     """Clean the eight extracts and publish them under the namespace ``bank``."""
-    return ing.load_bank_tables(RawTables(spark, tables_dir), TableStore(spark, "bank", location))
+    return ing.load_bank_tables(RawTables(spark, tables_dir), _store(spark, tables_dir, location))
 
 
 def validate_raw_trans(spark, tables_dir, location=None):
     """Store valid ledger rows cleaned and quarantine failing rows with reasons."""
     raw = RawTables(spark, tables_dir)
-    return ing.validate_raw_trans(raw["trans"], raw["account"], TableStore(spark, "bank", location))
+    return ing.validate_raw_trans(raw["trans"], raw["account"], _store(spark, tables_dir, location))
 
 
 # Streams ----------------------------------------------------------------------------------
@@ -391,8 +401,6 @@ def validate_raw_trans(spark, tables_dir, location=None):
 
 
 def _stream_paths(spark, job, tables_dir, location):
-    import hashlib
-
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     return streams.StreamPaths(spark, f"{job}/{tag}", location)
 
@@ -432,5 +440,5 @@ def default_risk_model(spark, tables_dir, location=None):
     """Out-of-sample default probabilities from a model on the corrected training table."""
     from ledgerloom.plans.model import default_scores
 
-    training = build_loan_training_set_corrected(spark, tables_dir, location)
+    training = build_loan_training_set_corrected(spark, tables_dir, location, namespace="risk_model")
     return default_scores(training)
