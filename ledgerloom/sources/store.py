@@ -58,15 +58,41 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.qualified(table))
-        return self.read(table)
+        return self.read(table, df.schema)
+
+    def read(self, table: str, schema=None) -> DataFrame:
+        """The stored rows of ``table``; ``schema`` (partition columns included) lets an
+        empty table be read."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(table))
+
+    def replace_partitions(self, df: DataFrame, table: str, partition_by: list[str]) -> DataFrame:
+        """Replace only the partitions of ``table`` that occur in ``df`` (dynamic partition
+        overwrite); other partitions keep their files. Returns the stored table."""
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(self.path(table))
+        )
+        self.spark.catalog.recoverPartitions(self.qualified(table))
+        return self.read(table, df.schema)
+
+    def _hadoop_path(self, path: str):
+        jvm = self.spark._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path, hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def read(self, table: str) -> DataFrame:
-        """The stored rows of ``table``."""
-        return self.spark.read.parquet(self.path(table))
+    def has_marker(self, table: str, name: str) -> bool:
+        """True when the file ``name`` exists in the table's folder."""
+        path, fs = self._hadoop_path(f"{self.path(table)}/{name}")
+        return fs.exists(path)
+
+    def add_marker(self, table: str, name: str) -> None:
+        """Create the empty file ``name`` in the table's folder."""
+        path, fs = self._hadoop_path(f"{self.path(table)}/{name}")
+        fs.create(path, True).close()
 
     def exists(self, table: str) -> bool:
         """True when ``table`` has been completely written at least once."""
-        jvm = self.spark._jvm
-        conf = self.spark._jsc.hadoopConfiguration()
-        marker = jvm.org.apache.hadoop.fs.Path(self.path(table) + "/_SUCCESS")
-        return marker.getFileSystem(conf).exists(marker)
+        return self.has_marker(table, "_SUCCESS")
