@@ -8,7 +8,8 @@ contents. Reading a stored table back cuts the lineage of the plan that produced
 lost executor recomputes from the stored files rather than from the raw extracts.
 
 The folder is taken from the ``location`` argument or else from the session setting
-``spark.checkpoint.dir``, the shared folder a cluster names for such data.
+``spark.checkpoint.dir``, the shared folder a cluster names for such data (falling back to
+the table warehouse).
 """
 
 from __future__ import annotations
@@ -22,10 +23,14 @@ _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 def shared_folder(spark: SparkSession, location: str | None = None) -> str:
     """The folder for stored tables and stream progress: ``location`` if given, else the
-    session's ``spark.checkpoint.dir``."""
-    folder = location or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    session's ``spark.checkpoint.dir``, else its table warehouse
+    (``spark.sql.warehouse.dir``)."""
+    folder = (
+        location
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir", None)
+    )
     if not folder:
         raise ValueError(
             "no storage folder: pass location= or set spark.checkpoint.dir to a shared folder"
