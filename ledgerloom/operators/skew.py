@@ -7,13 +7,14 @@ of two ways:
 * If the right side has at most ``broadcast_rows`` rows (counted, not estimated), it is
   broadcast: the left side is never shuffled, so no key can concentrate in one task.
 * Otherwise it finds the hot keys of the left side exactly (a partial-aggregated count
-  per key, one column read) and spreads their rows over ``buckets`` salts derived
-  deterministically from the row's own values, while the right side's rows for a hot key
-  are replicated once per salt. Keys below the threshold keep salt 0 and join exactly as
-  before, so results are identical to the plain join.
-
-The hot-key table has at most ``1 / min_share`` rows by construction, so broadcasting it is
-safe whatever the data size.
+  per key, one column read): keys with more rows than one task should take. Each hot key's
+  rows are spread over as many salts as its size needs, derived deterministically from
+  the row's own values, while the right side's rows for that key are replicated once per
+  salt. Other keys keep salt 0 and join exactly as before, so results are identical to
+  the plain join.
+
+The hot-key table has at most (left rows) / ``rows_per_task`` rows by construction, so
+broadcasting it is safe at any data size.
 """
 
 from __future__ import annotations
@@ -22,24 +23,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
-HOT = "_hot"
+BUCKETS = "_buckets"
+
+# Largest right side (in rows) that is broadcast instead of shuffled.
+BROADCAST_ROWS = 1_000_000
+# Rows of one key that one task should take at most; larger keys are split.
+ROWS_PER_TASK = 2_000_000
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.02) -> DataFrame:
-    """Keys holding more than ``min_share`` of the non-NULL-key rows of ``df``.
+def hot_keys(df: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK, max_buckets: int = 4096) -> DataFrame:
+    """Keys of ``df`` with more than ``rows_per_task`` rows, each with the number of salts
+    (``_buckets``) that brings its rows per task under that size (at most ``max_buckets``).
 
-    Returns a DataFrame with the single column ``key``; it has fewer than ``1 / min_share``
-    rows. The counts are one partial-aggregated pass over the key column.
+    The counts are one partial-aggregated pass over the key column. The result has at
+    most (rows of ``df``) / ``rows_per_task`` rows, so it stays small enough to broadcast:
+    about 0.5 million rows per 10^12 input rows at the default size, and in practice a
+    handful.
     """
-    if not 0 < min_share < 1:
-        raise ValueError("min_share must lie strictly between 0 and 1")
+    if rows_per_task < 1:
+        raise ValueError("rows_per_task must be positive")
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    return counts.where(F.col("_n") > total * F.lit(min_share)).select(key)
-
-
-# Largest right side (in rows) that is broadcast instead of shuffled.
-BROADCAST_ROWS = 1_000_000
+    buckets = F.least(F.ceil(F.col("_n") / F.lit(rows_per_task)), F.lit(max_buckets)).cast("int")
+    return counts.where(F.col("_n") > rows_per_task).select(key, buckets.alias(BUCKETS))
 
 
 def skew_join(
@@ -48,8 +53,7 @@ def skew_join(
     key: str,
     how: str = "inner",
     condition: Column | None = None,
-    hot_share: float | None = 0.02,
-    buckets: int = 32,
+    rows_per_task: int | None = ROWS_PER_TASK,
     salt_columns: list[str] | None = None,
     left_alias: str = "l",
     right_alias: str = "r",
@@ -58,12 +62,13 @@ def skew_join(
     """Join ``left`` and ``right`` on ``key`` (plus an optional residual ``condition`` over
     the aliases) without letting a hot key of ``left`` land in one task.
 
-    The right side is broadcast when it has at most ``broadcast_rows`` rows; otherwise the
-    keys holding more than ``hot_share`` of the left rows are salted over ``buckets``
-    (``hot_share=None`` plans the plain shuffle join). ``salt_columns`` are the left
-    columns hashed to pick a salt (all of them by default); equal rows get equal salts, so
-    recomputation after a lost task is stable. Supported ``how``: inner, left, left_semi,
-    left_anti. Columns are referenced through ``left_alias`` and ``right_alias``.
+    The right side is broadcast when it has at most ``broadcast_rows`` rows. Otherwise each
+    key with more than ``rows_per_task`` left rows is split over enough salts to bring each
+    task under that size (``rows_per_task=None`` plans the plain shuffle join).
+    ``salt_columns`` are the left columns hashed to pick a salt (all of them by default);
+    equal rows get equal salts, so recomputation after a lost task is stable. Supported
+    ``how``: inner, left, left_semi, left_anti. Columns are referenced through
+    ``left_alias`` and ``right_alias``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -74,21 +79,23 @@ def skew_join(
         cond = cond & condition
     if broadcast_rows is not None and right.count() <= broadcast_rows:
         return l.join(F.broadcast(r), cond, how)
-    if hot_share is None:
+    if rows_per_task is None:
         return l.join(r, cond, how)
-    hot = hot_keys(left, key, hot_share)
 
-    marks = F.broadcast(hot.select(F.col(key), F.lit(True).alias(HOT)))
+    marks = F.broadcast(hot_keys(left, key, rows_per_task))
     cols = salt_columns or left.columns
     salted_left = (
         left.join(marks, key, "left")
         .withColumn(
             SALT,
-            F.when(F.col(HOT), F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)))
+            F.when(
+                F.col(BUCKETS).isNotNull(),
+                F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col(BUCKETS)),
+            )
             .otherwise(F.lit(0))
             .cast("int"),
         )
-        .drop(HOT)
+        .drop(BUCKETS)
         .alias(left_alias)
     )
     replicated_right = (
@@ -96,12 +103,12 @@ def skew_join(
         .withColumn(
             SALT,
             F.explode(
-                F.when(F.col(HOT), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
-                    F.array(F.lit(0))
-                )
+                F.when(
+                    F.col(BUCKETS).isNotNull(), F.sequence(F.lit(0), F.col(BUCKETS) - 1)
+                ).otherwise(F.array(F.lit(0)))
             ),
         )
-        .drop(HOT)
+        .drop(BUCKETS)
         .alias(right_alias)
     )
     cond = cond & (F.col(f"{left_alias}.{SALT}") == F.col(f"{right_alias}.{SALT}"))

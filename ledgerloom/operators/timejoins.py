@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.skew import BROADCAST_ROWS, skew_join
+from ledgerloom.operators.skew import BROADCAST_ROWS, ROWS_PER_TASK, skew_join
 
 
 def join_before_cutoff(
@@ -23,8 +23,7 @@ def join_before_cutoff(
     cutoff_time: str,
     event_columns: list[str],
     entity_columns: list[str],
-    hot_share: float | None = 0.02,
-    salt_buckets: int = 32,
+    rows_per_task: int | None = ROWS_PER_TASK,
     salt_columns: list[str] | None = None,
     broadcast_rows: int | None = BROADCAST_ROWS,
 ) -> DataFrame:
@@ -33,14 +32,14 @@ def join_before_cutoff(
     Returns ``event_columns`` (taken from events) followed by ``entity_columns`` (taken from
     entities; they must not repeat event column names). NULL keys or times never match.
     Repeated events give repeated rows. Entities are broadcast when there are at most
-    ``broadcast_rows`` of them; otherwise keys holding more than ``hot_share`` of the events
-    are salted over ``salt_buckets`` tasks (``hot_share=None`` disables this), by a hash of
+    ``broadcast_rows`` of them; otherwise keys with more than ``rows_per_task`` events are
+    split over enough tasks (``rows_per_task=None`` disables this), by a hash of
     ``salt_columns`` (an event id is enough and cheap to hash; all columns by default).
     See ``operators.skew``.
     """
     cond = F.col(f"e.{event_time}") < F.col(f"x.{cutoff_time}")
     joined = skew_join(
-        events, entities, key, "inner", cond, hot_share=hot_share, buckets=salt_buckets,
+        events, entities, key, "inner", cond, rows_per_task=rows_per_task,
         salt_columns=salt_columns, left_alias="e", right_alias="x", broadcast_rows=broadcast_rows,
     )
     return joined.select(
@@ -58,8 +57,7 @@ def latest_before(
     entity_id: str,
     order_columns: list[str],
     value_columns: list[str],
-    hot_share: float | None = 0.02,
-    salt_buckets: int = 32,
+    rows_per_task: int | None = ROWS_PER_TASK,
     salt_columns: list[str] | None = None,
     broadcast_rows: int | None = BROADCAST_ROWS,
 ) -> DataFrame:
@@ -76,8 +74,7 @@ def latest_before(
         key, event_time, cutoff_time,
         event_columns=fields,
         entity_columns=[entity_id],
-        hot_share=hot_share,
-        salt_buckets=salt_buckets,
+        rows_per_task=rows_per_task,
         salt_columns=salt_columns,
         broadcast_rows=broadcast_rows,
     )

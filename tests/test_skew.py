@@ -1,5 +1,5 @@
-"""Skew-safe joins give the same rows as plain joins, on rows built here with one key
-holding a third of the events."""
+"""Skew-safe joins give the same rows as plain joins, on rows made up for the test with
+one key holding a third of the events, NULL keys and NULL dates."""
 
 import datetime as dt
 
@@ -31,17 +31,19 @@ def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_hot_keys_bound(events):
-    hot = [r.k for r in hot_keys(events, "k", 0.2).collect()]
-    assert hot == [1]
-    assert hot_keys(events, "k", 0.001).count() < 1000
+def test_hot_keys_and_their_salts(events):
+    hot = [tuple(r) for r in hot_keys(events, "k", 30).collect()]
+    assert hot == [(1, 4)]
+    total = events.where("k IS NOT NULL").count()
+    assert hot_keys(events, "k", 5).count() <= total / 5
+    assert hot_keys(events, "k", 1, max_buckets=8).agg({"_buckets": "max"}).first()[0] == 8
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_equals_plain(events, entities, how):
     cond = F.col("l.d") < F.col("r.cut")
     cols = ["l.id", "l.k", "l.d"] if how in ("left_semi", "left_anti") else ["l.id", "r.eid"]
-    salted = skew_join(events, entities, "k", how, cond, hot_share=0.2, buckets=4, broadcast_rows=0)
+    salted = skew_join(events, entities, "k", how, cond, rows_per_task=30, broadcast_rows=0)
     broadcast = skew_join(events, entities, "k", how, cond)
     plain = events.alias("l").join(entities.alias("r"), (F.col("l.k") == F.col("r.k")) & cond, how)
     assert rows(salted.select(*cols)) == rows(plain.select(*cols)) == rows(broadcast.select(*cols))
@@ -49,7 +51,7 @@ def test_salted_equals_plain(events, entities, how):
 
 def test_cutoff_join_brute_force(events, entities):
     got = join_before_cutoff(
-        events, entities, "k", "d", "cut", ["id", "k", "v"], ["eid"], hot_share=0.2, salt_buckets=4,
+        events, entities, "k", "d", "cut", ["id", "k", "v"], ["eid"], rows_per_task=30,
         broadcast_rows=0,
     )
     ev, en = events.collect(), entities.collect()
@@ -63,7 +65,7 @@ def test_cutoff_join_brute_force(events, entities):
 
 def test_as_of_brute_force(events, entities):
     got = latest_before(
-        events, entities, "k", "d", "cut", "eid", ["d", "id"], ["v"], hot_share=0.2, salt_buckets=4,
+        events, entities, "k", "d", "cut", "eid", ["d", "id"], ["v"], rows_per_task=30,
         broadcast_rows=0,
     )
     ev = events.collect()
