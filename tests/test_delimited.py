@@ -27,6 +27,7 @@ def test_ledger_extract_reads_back_as_text(spark, scratch):
 
 def test_quotes_and_spaces_are_kept(spark, scratch):
     path = os.path.join(scratch, "disp.asc")
+    # Two dispositions made up for the test, one padded with spaces.
     with open(path, "w", newline="") as f:
         f.write('disp_id;client_id;account_id;type\r\n1;2;3;"OWNER"\r\n4;5;6; "owner" \r\n')
     got = sorted(tuple(r) for r in read_delimited(spark, path, "disp").collect())
