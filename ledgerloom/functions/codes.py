@@ -4,8 +4,8 @@ The source system writes codes in Czech; these tables give the English value eac
 decodes to. Keys are the upper-case codes as they appear in the files.
 """
 
-# Statement frequency of an account, as decoded by the original scripts: the weekly
-# code is decoded as monthly there.
+# Statement frequency of an account in reference mode: the weekly code decodes as
+# monthly.
 ACCOUNT_FREQUENCY_REFERENCE = {
     "POPLATEK MESICNE": "monthly",
     "POPLATEK TYDNE": "monthly",

@@ -1,6 +1,6 @@
 """Numeric coercion and exact decimal arithmetic.
 
-Loaders of the original extracts coerce text into typed columns: fractions round half
+Text fields load into typed columns the way the bank's loaders do: fractions round half
 away from zero into integers and text that is not a number loads as 0. Means and ratios
 are computed in decimals with enough scale that rounding to the published number of
 places is exact.

@@ -4,7 +4,7 @@ Each function takes the raw DataFrame (layout of ``sources.raw.RAW_SCHEMAS``) an
 the clean table, one row per input row. Text loses one enclosing pair of double quotes and
 any trailing carriage return; codes are matched ignoring case and surrounding spaces.
 
-``mode="reference"`` reproduces the original decoding choices (the weekly statement code
+``mode="reference"`` keeps the established decoding choices (the weekly statement code
 read as monthly, unknown district measures loading as 0, a blank standing-order purpose
 kept as an empty string); ``mode="corrected"`` fixes them.
 """
