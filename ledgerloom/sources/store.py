@@ -71,6 +71,23 @@ class TableStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(table))
 
+    def write_all(self, tables: dict, partition_by: dict | None = None, parallel: int = 4) -> dict:
+        """Write several independent tables as concurrent Spark jobs (``tables`` maps a
+        table name to its DataFrame) and return the stored tables by name.
+
+        Each write is its own job, so a small table does not wait behind a large one and
+        the cluster stays busy; the result is the same as writing them one by one.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        partition_by = partition_by or {}
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+            futures = {
+                name: pool.submit(self.write, df, name, partition_by.get(name))
+                for name, df in tables.items()
+            }
+            return {name: future.result() for name, future in futures.items()}
+
     def replace_partitions(self, df: DataFrame, table: str, partition_by: list[str]) -> DataFrame:
         """Replace only the partitions of ``table`` that occur in ``df`` (dynamic partition
         overwrite); other partitions keep their files. Returns the stored table."""
