@@ -138,6 +138,11 @@ def impute_null_ratios(spark, tables_dir):
     return feat.impute_null_ratios(feat.loan_monthly_ratios(_history(spark, tables_dir)))
 
 
+def balance_trend_before_loan(spark, tables_dir):
+    """Per loan: slope of month-end balances over the twelve months up to the loan."""
+    return feat.balance_trend_before_loan(_history(spark, tables_dir))
+
+
 def monthly_negative_balance(spark, tables_dir):
     """Negative-balance row counts per loan and month before the loan."""
     return feat.monthly_negative_balance(_history(spark, tables_dir))

@@ -110,3 +110,31 @@ def test_balance_continuity_check(spark):
         if cur[6] != prev[6] + signed:
             expected.append((cur[0], prev[6], prev[6] + signed))
     assert got == sorted(expected) == [(3, 70, 80)]
+
+
+def test_balance_trend_before_loan(spark, folder):
+    history = jobs.transactions_before_loan(spark, folder).collect()
+    ends = {}
+    for r in history:
+        m = r.date.year * 12 + r.date.month
+        if r.ldate.year * 12 + r.ldate.month - m >= 12:
+            continue
+        key = (r.loan_id, m)
+        if key not in ends or (r.date, r.trans_id) > ends[key][0]:
+            ends[key] = ((r.date, r.trans_id), r.balance)
+    per_loan = defaultdict(list)
+    for (loan_id, m), (_, balance) in ends.items():
+        per_loan[loan_id].append((m, balance))
+    got = {r.loan_id: (r.months, r.balance_slope) for r in jobs.balance_trend_before_loan(spark, folder).collect()}
+    assert got.keys() == per_loan.keys()
+    for loan_id, points in per_loan.items():
+        n = len(points)
+        mx = sum(x for x, _ in points) / n
+        my = sum(y for _, y in points) / n
+        sxx = sum((x - mx) ** 2 for x, _ in points)
+        slope = sum((x - mx) * (y - my) for x, y in points) / sxx if n >= 2 and sxx else None
+        months, value = got[loan_id]
+        assert months == n
+        assert (value is None) == (slope is None)
+        if slope is not None:
+            assert abs(value - slope) <= 1e-6 * max(1.0, abs(slope))
