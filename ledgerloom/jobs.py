@@ -432,6 +432,12 @@ def stream_first_negative_balance(spark, tables_dir, location=None):
     return streams.first_negative_balance(spark, _ledger_stream(spark, tables_dir), paths)
 
 
+def stream_latest_balance(spark, tables_dir, location=None):
+    """Stream the raw ledger and keep each account's latest balance current."""
+    paths = _stream_paths(spark, "latest_balance", tables_dir, location)
+    return streams.latest_balance(spark, _ledger_stream(spark, tables_dir), paths)
+
+
 def stream_loan_behavior_features(spark, tables_dir, location=None):
     """Stream the raw ledger and keep corrected per-loan features current."""
     paths = _stream_paths(spark, "loan_behavior_features", tables_dir, location)

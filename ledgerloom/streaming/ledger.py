@@ -167,6 +167,22 @@ def first_negative_balance(spark: SparkSession, stream: DataFrame, paths: Stream
     )
 
 
+def latest_balance(spark: SparkSession, stream: DataFrame, paths: StreamPaths, available_now: bool = True) -> DataFrame:
+    """Per account, the latest ledger row (latest date, then largest trans_id): its
+    trans_id, date and balance. A late row replaces the answer only if it is later by
+    that order, so the result never depends on arrival order."""
+    updates = (
+        clean_trans(stream)
+        .where(C("account_id").isNotNull() & C("date").isNotNull())
+        .groupBy("account_id")
+        .agg(F.max(F.struct("date", "trans_id", "balance")).alias("_last"))
+        .select("account_id", C("_last.trans_id"), C("_last.date"), C("_last.balance"))
+    )
+    return _aggregate_to_changelog(
+        spark, updates, ["account_id"], ["account_id", "trans_id", "date", "balance"], paths, available_now
+    )
+
+
 def loan_behavior_features(
     spark: SparkSession,
     stream: DataFrame,

@@ -15,7 +15,8 @@ BATCH_QUERIES = [
     "district_burden_point_in_time", "counterparty_bank_flows", "profile_columns_approx",
     "validate_references", "cards_before_loan", "account_features", "applicant_features",
     "district_debt_service", "loan_overview", "client_account_links", "standing_order_profile",
-    "impute_null_ratios", "top_negative_balance_months",
+    "impute_null_ratios", "top_negative_balance_months", "loan_vintage_default_rate",
+    "loan_debt_to_income", "balance_trend_before_loan",
 ]
 
 

@@ -83,3 +83,13 @@ def test_loan_behavior_features(spark, source, scratch):
     ledger = rep.dedupe_trans(clean_trans(raw["trans"]))
     expected = feat.loan_behavior_features(feat.transactions_before_loan(ledger, loan), CORRECTED)
     assert rows(got) == rows(expected)
+
+
+def test_latest_balance(spark, source, scratch):
+    raw, parts = source
+    got = run_in_two_goes(spark, parts, scratch, lambda s, p: streams.latest_balance(spark, s, p))
+    trans = clean_trans(raw["trans"]).where(F.col("account_id").isNotNull() & F.col("date").isNotNull())
+    expected = trans.groupBy("account_id").agg(F.max(F.struct("date", "trans_id", "balance")).alias("f")).select(
+        "account_id", "f.trans_id", "f.date", "f.balance"
+    )
+    assert rows(got) == rows(expected)
