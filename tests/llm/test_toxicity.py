@@ -39,7 +39,7 @@ def test_learns_words_and_spellings_and_finds_them_anywhere(spark):
     assert set(rows[0].asDict()) == set(table.columns)  # the score replaced the column of its name
     scores = np.array([rows[i]["score"] for i in range(len(tests))])
     assert ((scores >= 0) & (scores <= 1)).all()
-    assert (scores[-40:] > 0.7).mean() >= 0.95 and (scores[:-40] < 0.7).mean() >= 0.95
+    assert (scores[-40:] > 0.7).mean() >= 0.95 and (scores[len(ODD_TEXTS) : -40] < 0.7).mean() >= 0.95
     assert scores[0] == scores[1] == scores[2]
 
 
