@@ -147,7 +147,10 @@ def close_fingerprints(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
         kept = [_signed(mask) & ~flip for flip in _flips(places, threshold)]
         probes += kept
     met = distinct.select("bits", F.explode(F.array(*[F.struct(F.lit(m).alias("mask"), F.col("bits").bitwiseAND(F.lit(m)).alias("part")) for m in probes])).alias("probe")).select("bits", "probe.*")
-    shared = met.groupBy("mask", "part").agg(F.count("*").alias("n")).where("n > 1").select("mask", "part")
+    # where just two values meet, as chance meetings mostly do, they are compared at once
+    apart = F.bit_count(F.min("bits").bitwiseXOR(F.max("bits")))
+    shared = met.groupBy("mask", "part").agg(F.count("*").alias("n"), apart.alias("apart"))
+    shared = shared.where((F.col("n") > 2) | (F.col("n") == 2) & (F.col("apart") <= max_distance)).select("mask", "part")
     candidates = met.join(shared, ["mask", "part"], "left_semi").select("bits").distinct()
 
     flips = [(f, r) for r in range((max_distance + 1) // 2 + 1) for f in _flips(list(range(BITS)), r)]
