@@ -8,7 +8,7 @@ so windows are first gathered into runs:
    equal anchors, so only windows at anchors that occur again can repeat. Those anchors are
    kept in a bit filter of fixed size; a false hit costs work and changes no result.
 2. Neighbouring windows with one anchor form a run. Runs that occur again repeat as a whole.
-3. Only the windows of different runs are then counted one by one.
+3. Only where different runs meet at an anchor are their windows counted one by one.
 
 Windows are compared by two hashes of 64 bits each, one of the window and one of its anchor.
 """
@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ledgerloom.llm.storage import stored
+from ledgerloom.operators.skew import skew_join
 
 WINDOW_WORDS = 35
-ANCHOR_WORDS = 16
+ANCHOR_WORDS = 24
 #: Size of the filter as a power of two: 2^27 bits are 16 MB at any size of the corpus.
 FILTER_BITS = 27
 CACHED_WORDS = 400_000
@@ -111,21 +112,26 @@ def _run_rows(length: int, shared):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows, again = Windows(length), shared.value
         for batch in batches:
-            out: list[list] = [[] for _ in names]
+            parts: list[tuple] = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 hashes, place, anchor = windows.of(text.as_py())
-                if not len(hashes):
-                    continue
-                bits = anchor >> np.uint64(64 - FILTER_BITS)
-                starts = np.flatnonzero(np.diff(place, prepend=-1))
-                ends = np.append(starts[1:], len(place))
-                hit = (again[(bits[starts] >> np.uint64(6)).astype(np.int64)] >> (bits[starts] & np.uint64(63))) & np.uint64(1)
-                signed = hashes.view(np.int64)
-                for s, e in zip(starts[hit > 0].tolist(), ends[hit > 0].tolist()):
-                    for column, value in zip(out, (key, int(anchor[s].view(np.int64)), int(np.uint64(xxh64_intdigest(hashes[s:e].tobytes())).view(np.int64)), s, e - s, signed[s:e])):
-                        column.append(value)
-            kinds = [pa.int64()] * 3 + [pa.int32()] * 2 + [pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds, strict=True)], names)
+                starts = np.flatnonzero(np.diff(place, prepend=-1)) if len(place) else np.zeros(0, np.int64)
+                ends = np.append(starts[1:], len(place))[: len(starts)]
+                bits = anchor[starts] >> np.uint64(64 - FILTER_BITS)
+                hit = (again[(bits >> np.uint64(6)).astype(np.int64)] >> (bits & np.uint64(63)) & np.uint64(1)) > 0
+                starts, ends = starts[hit], ends[hit]
+                if len(starts):
+                    # the first and the last window of a run overlap, so they tell all its words
+                    run = hashes[starts] * _BASE ^ hashes[ends - 1]
+                    inside = np.repeat(hit, np.diff(np.append(np.flatnonzero(np.diff(place, prepend=-1)), len(place))))
+                    parts.append((np.full(len(starts), key), anchor[starts], run, starts, ends - starts, hashes[inside]))
+            if parts:
+                key, anchor, run, start, count, inside = (np.concatenate(c) for c in zip(*parts, strict=True))
+                offsets = np.append(0, np.cumsum(count)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(key), pa.array(anchor.view(np.int64)), pa.array(run.view(np.int64)), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(inside.view(np.int64))),
+                ], names)
 
     return work
 
@@ -134,17 +140,22 @@ def repeated_windows(texts: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     """Per run of neighbouring windows of ``texts`` (key, text) that all occur more than once:
     key, ``start`` (the first window's first word) and ``count``."""
     shared = texts.sparkSession.sparkContext.broadcast(repeated_anchors(texts, length))
-    runs = stored(texts.select("key", "text").mapInArrow(_run_rows(length, shared), "key long, anchor long, run long, start int, count int, windows array<long>"), "runs")
+    runs = texts.select("key", "text").mapInArrow(_run_rows(length, shared), "key long, anchor long, run long, start int, count int, windows array<long>")
+    runs = stored(runs, "runs")
     identity = ["anchor", "run", "count"]
     sizes = runs.groupBy(*identity).agg(F.count("*").alias("n"), F.min(F.struct("key", "start")).alias("first"))
     sizes = stored(sizes.select("first.*", *identity, "n"), "run-sizes")
     often = sizes.where("n > 1").select(*identity)
-    whole = runs.drop("windows").join(often, identity, "left_semi").select("key", "start", "count")
-
-    # Runs that occur once may hold windows of other runs. Of a run that occurs often, one copy
-    # stands for all.
-    different = runs.join(sizes, ["key", "start", *identity])
-    single = different.select("anchor", "n", "key", "start", F.posexplode("windows").alias("place", "window"))
+    whole = runs.select("key", "start", *identity).join(often, identity, "left_semi").select("key", "start", "count")
+
+    # A run that occurs once may share windows with other runs at its anchor, if there are any.
+    # Of a run that occurs often, one copy stands for all.
+    mixed = sizes.groupBy("anchor").agg(F.count("*").alias("runs"), F.min("n").alias("least")).where("runs > 1 and least = 1")
+    place = F.xxhash64("key", "start").alias("at")
+    copies = stored(sizes.join(mixed, "anchor", "left_semi").select(place, "start", "n"), "different-runs")
+    different = skew_join(runs.select(place, "key", "anchor", "start", "windows"), copies, "at", condition=F.col("l.start") == F.col("r.start"))
+    different = different.select("key", "anchor", F.col("l.start").alias("start"), "n", F.posexplode("windows").alias("place", "window"))
+    single = stored(different, "different-windows")
     counted = single.groupBy("anchor", "window").agg(F.sum("n").alias("total")).where("total > 1").select("anchor", "window")
     parts = single.where("n = 1").join(counted, ["anchor", "window"], "left_semi").select("key", (F.col("start") + F.col("place")).alias("start"), F.lit(1).alias("count"))
     return whole.union(parts)
@@ -161,7 +172,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = WINDOW_WORDS) -
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("key", F.xxhash64("doc_id", "text"))
     found = repeated_windows(rows, length)
-    spans = found.groupBy("key").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
+    spans = stored(found.groupBy("key").agg(F.collect_list(F.struct("start", "count")).alias("spans")), "spans")
     names = ["doc_id", "text", "n_words", "n_removed"]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
