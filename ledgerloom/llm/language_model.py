@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 from math import ceil, log10
 
 import numpy as np
@@ -74,28 +75,68 @@ class Automaton:
     arcs: dict[int, tuple[float, int]] = field(default_factory=dict)
     failures: dict[int, tuple[float, int]] = field(default_factory=dict)
 
-    def score(self, text: str | None) -> tuple[int, int, float, float, Counter]:
-        """Tokens, tokens known here, their base score, the model's score, and the words left
-        to look up elsewhere, whose share is in neither score."""
-        number, arcs, failures = self.words.get, self.arcs.get, self.failures
-        score, base, known, state, rare = 0.0, 0.0, 0, 0, []
-        read = tokens(text)
-        for token in read:
-            word = number(token)
-            if word is None:
-                while state:
-                    weight, state = failures[state]
-                    score += weight
-                rare.append(token)
-                continue
-            while (arc := arcs(state << _SHIFT | word)) is None:
-                weight, state = failures[state]
-                score += weight
-            score += arc[0]
-            state = arc[1]
-            base += self.base[word]
-            known += 1
-        return len(read), known, base, score, Counter(rare)
+
+class Reader:
+    """Reads many texts at once with an automaton held in arrays.
+
+    Texts lie one after another, and a step moves every position that still has to: all start
+    in the state of their previous word's longest context, and those without an arc for
+    their word take failure arcs together. As a state depends on the last words only, the
+    states come from one more look-up per word of context.
+    """
+
+    def __init__(self, model: Automaton):
+        self.words = model.words
+        keys = np.array(sorted(model.arcs), np.int64)
+        values = [model.arcs[k] for k in keys.tolist()]
+        self.base = np.append(model.base, 0.0)
+        self.keys = np.append(keys, np.iinfo(np.int64).max)
+        self.chance = np.array([*(v for v, _ in values), 0.0])
+        self.next = np.array([*(s for _, s in values), 0], np.int64)
+        self.weight, self.shorter = np.zeros(len(model.failures) + 1), np.zeros(len(model.failures) + 1, np.int64)
+        for state, (weight, shorter) in model.failures.items():
+            self.weight[state], self.shorter[state] = weight, shorter
+        self.depth = 0
+        level = self.shorter
+        while level.any():
+            self.depth, level = self.depth + 1, self.shorter[level]
+        self.depth += len(model.failures) > 0
+
+    def follow(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The score of reading each word in its state, and the next state. A word that is not
+        in the automaton (-1) only pays for the failure arcs and ends without context."""
+        score, after = np.zeros(len(word)), np.zeros(len(word), np.int64)
+        left = np.arange(len(word))
+        while len(left):
+            key = state[left] << _SHIFT | word[left]
+            # arcs without context lie first, one for each word
+            place = np.where(state[left] == 0, np.maximum(word[left], 0), np.searchsorted(self.keys, key))
+            found = (self.keys[place] == key) & (word[left] >= 0)
+            score[left[found]] += self.chance[place[found]]
+            after[left[found]] = self.next[place[found]]
+            left = left[~found & (state[left] > 0)]
+            score[left] += self.weight[state[left]]
+            state[left] = self.shorter[state[left]]
+        return score, after
+
+    def score(self, texts: list[str | None]) -> tuple[np.ndarray, ...]:
+        """Per text its tokens, those known here, their base score, and the model's score; then the
+        number of the text and the word for each word left to look up elsewhere, whose share is
+        in neither score."""
+        read = [tokens(t) for t in texts]
+        sizes = np.array([len(t) for t in read])
+        flat = [t for text in read for t in text]
+        word = np.fromiter(map(self.words.get, flat, repeat(-1)), np.int64, len(flat))
+        first = np.cumsum(sizes) - sizes
+        state = np.zeros(len(flat), np.int64)
+        for _ in range(self.depth):  # each turn makes the contexts right for one more word
+            _, after = self.follow(state.copy(), word)
+            state = np.append(0, after[:-1])
+            state[first] = 0
+        score, _ = self.follow(state, word)
+        rare = np.flatnonzero(word < 0)
+        sums = lambda values: np.add.reduceat(values, first)
+        return sizes, sums((word >= 0).astype(np.int64)), sums(self.base[word]), sums(score), np.repeat(np.arange(len(read)), sizes)[rare], [flat[i] for i in rare.tolist()]
 
 
 def build_automaton(words: list[tuple[bytes, int]], ngrams: list[list[tuple[int, int, int]]], corpus: Corpus) -> Automaton:
@@ -150,7 +191,7 @@ def _count_ngrams(shared, level: int):
         for batch in batches:
             for text in batch.column(0):
                 read = tokens(text.as_py())
-                last = np.fromiter((words.get(t, -1) for t in read), np.int64, len(read))
+                last = np.fromiter(map(words.get, read, repeat(-1)), np.int64, len(read))
                 part = last  # the number of the kept n-gram that ends at each token, or -1
                 for keys in [*kept, None]:
                     ngram = part[:-1] << _SHIFT | last[1:]
@@ -206,20 +247,17 @@ def language_model_scores(documents: DataFrame, counts: DataFrame, corpus: Corpu
     kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = Reader(shared.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                columns: list[list] = [[] for _ in names]
-                for row, doc_id, text in zip(*(c.to_pylist() for c in batch.slice(at, 1000).columns), strict=True):
-                    read, known, base, score, rare = model.score(text)
-                    # a row for the text, then one for each word to look up
-                    for column, value, rest in zip(columns, (row, doc_id, None, read, known, base, score), (row, None, None, None, None, None, None), strict=True):
-                        column.append(value)
-                        column += [rest] * len(rare)
-                    if rare:
-                        columns[2][-len(rare) :] = rare.keys()
-                        columns[3][-len(rare) :] = rare.values()
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
+                size, known, base, score, owner, rare = model.score(part.column(2).to_pylist())
+                # a row for each text, then one for each word to look up
+                whole = [part.column(0), part.column(1), pa.nulls(len(size), pa.binary()), pa.array(size), pa.array(known), pa.array(base), pa.array(score)]
+                yield pa.RecordBatch.from_arrays(whole, names)
+                if rare:
+                    more = [part.column(0).take(pa.array(owner)), None, pa.array(rare, pa.binary()), pa.array(np.ones(len(rare), np.int64)), None, None, None]
+                    yield pa.RecordBatch.from_arrays([pa.nulls(len(rare), k) if c is None else c for c, k in zip(more, kinds, strict=True)], names)
 
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     read = stored(rows.mapInArrow(work, "row long, doc_id long, word binary, n long, n_known long, base double, score double"), "scored")
