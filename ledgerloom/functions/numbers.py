@@ -14,9 +14,16 @@ WIDE = "decimal(38,18)"
 
 
 def int_from_text(text: Column, default: int | None = 0) -> Column:
-    """Whole number from text, rounded half away from zero; ``default`` if not a number."""
-    value = F.round(text.try_cast("decimal(38,10)")).try_cast("int")
-    return value if default is None else F.coalesce(value, F.lit(default))
+    """Whole number from text, rounded half away from zero; ``default`` if not a number. A
+    number beyond the int range stops the job: no other value could stand for it."""
+    value = F.round(text.try_cast("decimal(38,10)"))
+    beyond = F.raise_error(F.concat(F.lit("number beyond the int range: "), text)).cast("int")
+    return F.when(value.isNull(), F.lit(default).cast("int")).when(fits_int(text), value.try_cast("int")).otherwise(beyond)
+
+
+def fits_int(text: Column) -> Column:
+    """Whether text that is a number rounds to one in the int range."""
+    return F.round(text.try_cast("decimal(38,10)")).between(-(2**31), 2**31 - 1)
 
 
 def decimal_from_text(text: Column, type_: str = "decimal(12,2)", default=0) -> Column:
@@ -36,7 +43,7 @@ def exact_mean(value: Column, places: int, type_: str) -> Column:
     """Aggregate: mean of the non-NULL values, rounded half away from zero to ``places``;
     NULL when there are none. Partial-aggregatable (a sum and a count)."""
     total = F.sum(value).cast(WIDE)
-    count = F.count(value).cast("decimal(11,0)")
+    count = F.count(value).cast("decimal(20,0)")
     return F.round(F.try_divide(total, count), places).cast(type_)
 
 
@@ -44,8 +51,8 @@ def exact_ratio(numerator: Column, denominator: Column, places: int, type_: str)
     """numerator / denominator rounded half away from zero; NULL on a NULL or zero divisor.
 
     The numerator may carry up to 14 integer and 6 fraction digits and the divisor up to
-    12 integer and 2 fraction digits; the quotient then keeps 21 fraction digits, so
+    18 integer and 2 fraction digits; the quotient then keeps 22 fraction digits, so
     rounding it to ``places`` gives the exactly rounded ratio.
     """
-    quotient = F.try_divide(numerator.cast("decimal(20,6)"), denominator.cast("decimal(14,2)"))
+    quotient = F.try_divide(numerator.cast("decimal(20,6)"), denominator.cast("decimal(20,2)"))
     return F.round(quotient, places).cast(type_)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom import CORRECTED, REFERENCE
 from ledgerloom.plans import cleaning as cl
@@ -306,25 +307,11 @@ def preview_payment_orders(spark, tables_dir):
     return rep.preview(_clean(spark, tables_dir)["order"], 5)
 
 
-def loan_history_lookup(spark, tables_dir, loan_id=None):
-    """The pre-loan ledger of one loan; by default the loan on the busiest account (most
-    ledger rows, lowest account id on ties), found with a scalar subquery."""
-    from pyspark.sql import functions as F
-
-    trans, loan = _loan_ledger(spark, tables_dir)
-    if loan_id is None:
-        busiest = (
-            RawTables(spark, tables_dir)["trans"]
-            .where(F.col("account_id").isNotNull())
-            .groupBy("account_id")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .orderBy(F.desc("n"), "account_id")
-            .limit(1)
-            .select("account_id")
-            .scalar()
-        )
-        chosen = loan.where(F.col("account_id") == busiest)
-        return feat.transactions_before_loan(trans, chosen)
+def loan_history_lookup(spark, tables_dir, loan_id=5003):
+    """The pre-loan ledger of one loan."""
+    raw = RawTables(spark, tables_dir)
+    loan = cl.clean_loan(raw["loan"].where(F.col("loan_id") == loan_id))
+    trans = cl.clean_trans(keep_matching_keys(raw["trans"], loan, "account_id"))
     return rep.loan_history_lookup(trans, loan, loan_id)
 
 
@@ -385,7 +372,8 @@ def loan_vintage_default_rate(spark, tables_dir):
 
 def loan_debt_to_income(spark, tables_dir):
     """Per loan: average monthly credits and debits before the loan, instalment share."""
-    return rep.loan_debt_to_income(_history(spark, tables_dir))
+    trans, loan = _loan_ledger(spark, tables_dir)
+    return rep.loan_debt_to_income(feat.transactions_before_loan(rep.dedupe_trans(trans), loan))
 
 
 # Publishing and validation ---------------------------------------------------------------

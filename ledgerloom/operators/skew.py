@@ -31,9 +31,9 @@ BROADCAST_ROWS = 1_000_000
 ROWS_PER_TASK = 2_000_000
 
 
-def hot_keys(df: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK, max_buckets: int = 4096) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Keys of ``df`` with more than ``rows_per_task`` rows, each with the number of salts
-    (``_buckets``) that brings its rows per task under that size (at most ``max_buckets``).
+    (``_buckets``) that brings its rows per task under that size.
 
     The counts are one partial-aggregated pass over the key column. The result has at
     most (rows of ``df``) / ``rows_per_task`` rows, so it stays small enough to broadcast:
@@ -43,7 +43,7 @@ def hot_keys(df: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK, max_bu
     if rows_per_task < 1:
         raise ValueError("rows_per_task must be positive")
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    buckets = F.least(F.ceil(F.col("_n") / F.lit(rows_per_task)), F.lit(max_buckets)).cast("int")
+    buckets = F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int")
     return counts.where(F.col("_n") > rows_per_task).select(key, buckets.alias(BUCKETS))
 
 
@@ -92,6 +92,8 @@ def skew_join(
                 F.col(BUCKETS).isNotNull(),
                 F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col(BUCKETS)),
             )
+            # a NULL key matches nothing, so its rows may go anywhere
+            .when(F.col(key).isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(2**30)))
             .otherwise(F.lit(0))
             .cast("int"),
         )

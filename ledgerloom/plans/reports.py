@@ -88,8 +88,7 @@ def counterparty_bank_flows(trans: DataFrame) -> DataFrame:
         F.when(op == "transferin", F.lit("in")).when(op == "transferout", F.lit("out")).otherwise(F.lit("other"))
     )
     return (
-        dedupe_trans(trans)
-        .where(C("bank").isNotNull())
+        dedupe_trans(trans.where(C("bank").isNotNull()))
         .groupBy("bank", direction.alias("direction"))
         .agg(
             F.count(F.lit(1)).alias("transfers"),

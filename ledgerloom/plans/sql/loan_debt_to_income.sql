@@ -9,7 +9,7 @@ WITH trans AS (
          WHEN 'SANKC. UROK' THEN 'sanctionint' WHEN 'POJISTNE' THEN 'insurance' WHEN 'SLUZBY' THEN 'pmtforstt' END AS k_symbol,
     CASE WHEN length(regexp_replace(regexp_replace(bank, '\r+$', ''), '^"([\s\S]*)"$', '\1')) > 0 THEN regexp_replace(regexp_replace(bank, '\r+$', ''), '^"([\s\S]*)"$', '\1') END AS bank,
     CASE WHEN length(regexp_replace(regexp_replace(account, '\r+$', ''), '^"([\s\S]*)"$', '\1')) > 0 THEN CAST(TRY_CAST(regexp_replace(regexp_replace(account, '\r+$', ''), '^"([\s\S]*)"$', '\1') AS DECIMAL(20,0)) AS VARCHAR) END AS account
-  FROM raw_trans
+  FROM (SELECT DISTINCT * FROM raw_trans)
 ),
 loan AS (
   SELECT loan_id, account_id, (CASE WHEN regexp_full_match(regexp_replace(regexp_replace(date, '\r+$', ''), '^"([\s\S]*)"$', '\1'), '[0-9]{6}') THEN CAST(try_strptime((CASE WHEN substr(regexp_replace(regexp_replace(date, '\r+$', ''), '^"([\s\S]*)"$', '\1'), 1, 2) < '70' THEN '20' ELSE '19' END) || regexp_replace(regexp_replace(date, '\r+$', ''), '^"([\s\S]*)"$', '\1'), '%Y%m%d') AS DATE) END) AS date, coalesce(TRY_CAST(round(TRY_CAST(regexp_replace(regexp_replace(amount, '\r+$', ''), '^"([\s\S]*)"$', '\1') AS DECIMAL(38,10))) AS INTEGER), 0) AS amount, coalesce(TRY_CAST(round(TRY_CAST(regexp_replace(regexp_replace(duration, '\r+$', ''), '^"([\s\S]*)"$', '\1') AS DECIMAL(38,10))) AS INTEGER), 0) AS duration,

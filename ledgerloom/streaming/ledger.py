@@ -1,7 +1,6 @@
 """Streaming jobs that keep ledger tables and features current as extract files arrive.
 
-The raw ledger is read as a file stream (files in arrival order, ``max_files`` per
-micro-batch). Every job keeps its progress in a checkpoint folder, so a stop and restart
+The raw ledger is read as a file stream (files in arrival order). Every job keeps its progress in a checkpoint folder, so a stop and restart
 resumes where it left off, and writes through an exactly-once sink:
 
 * ``ingest_trans`` deduplicates trans_ids in the state store and appends to a Parquet file
@@ -16,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerloom.operators.skew import keep_matching_keys
 from ledgerloom.plans import features as feat
@@ -28,16 +28,15 @@ BATCH = "_batch"
 
 
 def raw_trans_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files: int = 1
+    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files: int | None = None
 ) -> DataFrame:
-    """The raw ledger files in ``folder`` matching ``file_glob`` as a stream, read with
-    the declared raw schema, ``max_files`` files per micro-batch."""
-    return (
-        spark.readStream.schema(RAW_SCHEMAS["trans"])
-        .option("maxFilesPerTrigger", max_files)
-        .option("pathGlobFilter", file_glob)
-        .parquet(folder)
-    )
+    """The raw ledger in ``folder`` as a stream, read with the declared raw schema. What
+    matches ``file_glob`` may be files or folders of part files. A micro-batch takes all
+    files that have arrived, or ``max_files`` of them."""
+    reader = spark.readStream.schema(RAW_SCHEMAS["trans"])
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
 class StreamPaths:
@@ -52,9 +51,14 @@ class StreamPaths:
 class Changelog:
     """An append-only table of aggregate updates, one partition per micro-batch."""
 
-    def __init__(self, path: str, keys: list[str]):
+    def __init__(self, path: str, keys: list[str], schema: StructType):
         self.path = path
         self.keys = keys
+        self.schema = StructType([*schema.fields, StructField(BATCH, LongType())])
+
+    def create(self, spark: SparkSession) -> None:
+        """Make the table's folder, so that it can be read before the first update."""
+        spark.createDataFrame([], self.schema).write.mode("append").partitionBy(BATCH).parquet(self.path)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         (
@@ -67,7 +71,7 @@ class Changelog:
 
     def current(self, spark: SparkSession, columns: list[str]) -> DataFrame:
         """The latest row of every key (partial-aggregated ``max_by`` over batch ids)."""
-        log = spark.read.parquet(self.path)
+        log = spark.read.schema(self.schema).parquet(self.path)
         values = [c for c in columns if c not in self.keys]
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*[C(c) for c in values]), C(BATCH)).alias("_row")
@@ -111,7 +115,8 @@ def _aggregate_to_changelog(
     paths: StreamPaths,
     available_now: bool = True,
 ) -> DataFrame:
-    log = Changelog(paths.output, keys)
+    log = Changelog(paths.output, keys, updates.schema)
+    log.create(spark)
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
@@ -234,7 +239,7 @@ def finish_behavior_features(state: DataFrame) -> DataFrame:
     from ledgerloom.functions.numbers import WIDE, exact_ratio
 
     def mean(total, count, places, type_):
-        return F.round(F.try_divide(C(total).cast(WIDE), C(count).cast("decimal(11,0)")), places).cast(type_)
+        return F.round(F.try_divide(C(total).cast(WIDE), C(count).cast("decimal(20,0)")), places).cast(type_)
 
     out = state.select(
         "loan_id",

@@ -36,7 +36,6 @@ def test_hot_keys_and_their_salts(events):
     assert hot == [(1, 4)]
     total = events.where("k IS NOT NULL").count()
     assert hot_keys(events, "k", 5).count() <= total / 5
-    assert hot_keys(events, "k", 1, max_buckets=8).agg({"_buckets": "max"}).first()[0] == 8
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
