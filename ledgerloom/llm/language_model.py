@@ -91,16 +91,16 @@ class Reader:
         values = [model.arcs[k] for k in keys.tolist()]
         self.base = np.append(model.base, 0.0)
         self.keys = np.append(keys, np.iinfo(np.int64).max)
+        self.longer = self.keys[len(self.words) :]
         self.chance = np.array([*(v for v, _ in values), 0.0])
         self.next = np.array([*(s for _, s in values), 0], np.int64)
         self.weight, self.shorter = np.zeros(len(model.failures) + 1), np.zeros(len(model.failures) + 1, np.int64)
         for state, (weight, shorter) in model.failures.items():
             self.weight[state], self.shorter[state] = weight, shorter
-        self.depth = 0
-        level = self.shorter
+        # turns that make a word's state right: one for each word of the longest context
+        self.depth, level = 0, self.shorter
         while level.any():
             self.depth, level = self.depth + 1, self.shorter[level]
-        self.depth += len(model.failures) > 0
 
     def follow(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The score of reading each word in its state, and the next state. A word that is not
@@ -108,10 +108,13 @@ class Reader:
         score, after = np.zeros(len(word)), np.zeros(len(word), np.int64)
         left = np.arange(len(word))
         while len(left):
-            key = state[left] << _SHIFT | word[left]
-            # arcs without context lie first, one for each word
-            place = np.where(state[left] == 0, np.maximum(word[left], 0), np.searchsorted(self.keys, key))
-            found = (self.keys[place] == key) & (word[left] >= 0)
+            # arcs without context lie first, one for each word, and need no search
+            place = np.maximum(word[left], 0)
+            deep = np.flatnonzero((state[left] > 0) & (word[left] >= 0))
+            keys = state[left[deep]] << _SHIFT | word[left[deep]]
+            place[deep] = len(self.words) + np.searchsorted(self.longer, keys)
+            found = (state[left] == 0) & (word[left] >= 0)
+            found[deep] = self.keys[place[deep]] == keys
             score[left[found]] += self.chance[place[found]]
             after[left[found]] = self.next[place[found]]
             left = left[~found & (state[left] > 0)]
@@ -128,7 +131,9 @@ class Reader:
         flat = [t for text in read for t in text]
         word = np.fromiter(map(self.words.get, flat, repeat(-1)), np.int64, len(flat))
         first = np.cumsum(sizes) - sizes
-        state = np.zeros(len(flat), np.int64)
+        after = np.where(word >= 0, self.next[word], 0)  # right as far as one word of context
+        state = np.append(0, after[:-1])
+        state[first] = 0
         for _ in range(self.depth):  # each turn makes the contexts right for one more word
             _, after = self.follow(state.copy(), word)
             state = np.append(0, after[:-1])
@@ -149,15 +154,18 @@ def build_automaton(words: list[tuple[bytes, int]], ngrams: list[list[tuple[int,
         chance[i], own[i], shorter[1 + i] = corpus.word(count), 1 + i, 0
     weights: dict[int, float] = {}
     first, counts = 1, [n for _, n in words]
-    for kept in ngrams:
-        longer = first + len(counts)
+    for level, kept in enumerate(ngrams):
+        longer, last = first + len(counts), level == len(ngrams) - 1
         for context, _, count in kept:
             weights[first + context] = weights.get(first + context, 1.0) - (count - DISCOUNT) / counts[context]
         for i, (context, word, count) in enumerate(kept):
             state = first + context
             arc, below = state << _SHIFT | word, shorter[state] << _SHIFT | word
             chance[arc] = (count - DISCOUNT) / counts[context] + weights[state] * chance[below]
-            own[arc], shorter[longer + i] = longer + i, own[below]
+            if last:  # no arc leaves the longest n-grams, so the next context drops their first word
+                own[arc] = own[below]
+            else:
+                own[arc], shorter[longer + i] = longer + i, own[below]
         first, counts = longer, [n for *_, n in kept]
     made.failures = {state: (log10(weights.get(state, 1.0)), below) for state, below in shorter.items() if state}
     made.arcs = {arc: (log10(share), own[arc]) for arc, share in chance.items()}
@@ -242,12 +250,12 @@ def language_model_scores(documents: DataFrame, counts: DataFrame, corpus: Corpu
     A null text counts as empty and has one token, its end. Repeated rows get equal scores,
     and other columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(automaton)
+    shared = documents.sparkSession.sparkContext.broadcast(Reader(automaton))
     names = ["row", "doc_id", "word", "n", "n_known", "base", "score"]
     kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Reader(shared.value)
+        model = shared.value
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
