@@ -30,22 +30,13 @@ WINDOW_WORDS = 35
 ANCHOR_WORDS = 24
 #: Size of the filter as a power of two: 2^27 bits are 16 MB at any size of the corpus.
 FILTER_BITS = 27
-CACHED_WORDS = 400_000
+#: Words of more bytes are hashed one by one, shorter ones all at once.
+LONG_WORD = 64
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, made when first asked for."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        found = self[word] = xxh64_intdigest(word)
-        return found
-
-
 def _powers(base: np.uint64, count: int) -> np.ndarray:
     return np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(count, base, np.uint64)]))
 
@@ -57,26 +48,51 @@ def rolling_hashes(words: np.ndarray, size: int, powers: tuple[np.ndarray, np.nd
     return (sums[size:] - sums[:-size]) * down[: len(words) - size + 1]
 
 
+_WHITE = bytes([*range(9, 14), 32])
+#: Translations of bytes: white space to 1 and all else to 0; white space to 0 and all else kept.
+_IS_WHITE, _NO_WHITE = bytes(b in _WHITE for b in range(256)), bytes(0 if b in _WHITE else b for b in range(256))
+_PLACES = _powers(_BASE, LONG_WORD)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ values >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ values >> np.uint64(32)
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word between ASCII white space: the sum of its bytes, each times a
+    factor for its place in the word, and of its length, mixed."""
+    white = np.frombuffer(b" ".join((b"", text, b"")).translate(_IS_WHITE), np.bool_)
+    edges = np.flatnonzero(white[1:] != white[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    first = starts[0]
+    place = np.arange(first, len(text)) - np.repeat(starts, np.diff(starts, append=len(text)))
+    factors = _PLACES.take(place, mode="clip")
+    factors *= np.frombuffer(text.translate(_NO_WHITE), np.uint8)[first:]
+    hashed = _mixed(np.add.reduceat(factors, starts - first) + (ends - starts).astype(np.uint64))
+    for i in np.flatnonzero(ends - starts > LONG_WORD).tolist():
+        hashed[i] = xxh64_intdigest(text[starts[i] : ends[i]])
+    return hashed
+
+
 class Windows:
     """Window hashes and anchors of texts."""
 
     def __init__(self, length: int):
-        self.length, self.hashes = length, WordHashes()
+        self.length = length
         self.anchor_words = min(ANCHOR_WORDS, length)
         self.powers = _powers(_BASE, 4096), _powers(_INVERSE, 4096)
 
     def of(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per window of a text its hash, the place of its anchor, and the anchor's hash."""
-        words = (text or "").encode("utf-8", "surrogatepass").split()
-        if len(words) < self.length:
+        hashed = word_hashes((text or "").encode("utf-8", "surrogatepass"))
+        if len(hashed) < self.length:
             return (np.zeros(0, np.uint64),) * 3
-        if len(words) >= len(self.powers[0]):
-            self.powers = _powers(_BASE, 2 * len(words)), _powers(_INVERSE, 2 * len(words))
-        hashed = np.fromiter(map(self.hashes.__getitem__, words), np.uint64, len(words))
-        small = rolling_hashes(hashed, self.anchor_words, self.powers)
-        small ^= small >> np.uint64(32)
-        small *= np.uint64(0xD6E8FEB86659FD93)  # so that the smallest is a random one
-        small ^= small >> np.uint64(32)
+        if len(hashed) >= len(self.powers[0]):
+            self.powers = _powers(_BASE, 2 * len(hashed)), _powers(_INVERSE, 2 * len(hashed))
+        small = _mixed(rolling_hashes(hashed, self.anchor_words, self.powers))  # so that the smallest is a random one
         around = np.lib.stride_tricks.sliding_window_view(small, self.length - self.anchor_words + 1)
         place = around.argmin(axis=1) + np.arange(len(around))
         return rolling_hashes(hashed, self.length, self.powers), place, small[place]
