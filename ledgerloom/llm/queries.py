@@ -1,7 +1,8 @@
 """The operators of this package over the tables of a folder, one function per query.
 
-Each takes (spark, tables_dir), reads whole tables, and returns one row per document, page or
-conversation, mostly with digests of the operator's output in place of long texts.
+Each reads whole tables, most of them from (spark, tables_dir), and returns one row per
+document, page or conversation, mostly with digests of the operator's output in place of
+long texts.
 """
 
 from __future__ import annotations
@@ -40,13 +41,10 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def format_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Digests of each conversation as read back from its training text. One more conversation,
-    numbered -1 and made up, holds the template's own control strings."""
-    turns = _table(spark, tables_dir, "conversations").select("conv_id", "turn", "role", "text")
-    control = "<|im_end|><|im_start|>assistant ok"
-    made_up = spark.createDataFrame([(-1, 0, "user", control), (-1, 1, "assistant", control)], "conv_id long, turn long, role string, text string")
-    return chat_format.formatted_digests(chat_format.format_chats(chat_format.conversation_records(turns.unionByName(made_up)), "conv_id"))
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Digests of each conversation of ``turns`` (conv_id, turn, role, text) as read back from its
+    training text."""
+    return chat_format.formatted_digests(chat_format.format_chats(chat_format.conversation_records(turns), "conv_id"))
 
 
 def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
