@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerloom.operators.aggregates import approx_distinct
 
@@ -39,7 +40,10 @@ def column_profile_approx(df: DataFrame, lg_k: int = 14) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(df.columns):
         aggs.append(F.count(F.col(c)).alias(f"_n{i}"))
-        aggs.append(approx_distinct(F.col(c), lg_k).alias(f"_d{i}"))
+        distinct = approx_distinct(F.col(c), lg_k)
+        if isinstance(df.schema[c].dataType, (T.StringType, T.BinaryType)):  # sketches skip empty values
+            distinct += F.coalesce(F.max((F.octet_length(c) == 0).cast("bigint")), F.lit(0))
+        aggs.append(distinct.alias(f"_d{i}"))
     one_row = df.agg(*aggs)
     entries = F.explode(
         F.array(

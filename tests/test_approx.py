@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import jobs
+from ledgerloom.operators.profile import column_profile_approx
 from ledgerloom.plans.cleaning import clean_trans
 from ledgerloom.sources.raw import RawTables
 
@@ -32,6 +33,13 @@ def test_profile_columns_approx(spark, folder):
         assert close(got[c].distinct_approx, exact), (c, got[c].distinct_approx, exact)
 
 
+def test_empty_text_is_a_value(spark):
+    rows = spark.createDataFrame([("", 1), ("a", None), ("b", 1), (None, 2)], "t string, n int")
+    got = {r.column_name: r.distinct_approx for r in column_profile_approx(rows).collect()}
+    assert got == {"t": 3, "n": 2}
+    assert {r.distinct_approx for r in column_profile_approx(rows.limit(0)).collect()} == {0}
+
+
 def test_distinct_counterparties_approx(spark, folder):
     trans = clean_trans(RawTables(spark, folder)["trans"])
     exact = {

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerloom import CORRECTED, REFERENCE
-from ledgerloom.plans import features as feat
+from ledgerloom.plans import features as feat, reports
 from ledgerloom.plans.cleaning import CleanTables
 from ledgerloom.plans.training import TRAINING_COLUMNS, build_training_set
 from ledgerloom.sources.delimited import read_delimited
@@ -82,6 +82,11 @@ def test_intermediates(raw):
     negc = feat.monthly_negative_balance(history).collect()
     assert len(negc) == 5
     assert {(r.loan_id, r.year, r.month): r.negc for r in negc if r.negc} == {(200, 1996, 3): 2}
+    assert negc[0].negc == 2  # largest first
+    top = reports.top_negative_balance_months(feat.monthly_negative_balance(history), 3).collect()
+    assert top == sorted(negc, key=lambda r: (-r.negc, r.loan_id, r.year, r.month))[:3]
+    few = reports.preview(t["order"], 2).collect()
+    assert len(few) == 2 and set(few) <= set(t["order"].collect())
 
     ratios = by(feat.loan_monthly_ratios(history), "loan_id")
     got = {k: (r.loanpmtcovratio, r.solvencyratio, r.dpwdratio) for k, r in ratios.items()}
