@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from ledgerloom import CORRECTED, REFERENCE
 from ledgerloom.plans import cleaning as cl
 from ledgerloom.plans import features as feat
+from ledgerloom.plans import histories as hist
 from ledgerloom.plans import ingest as ing
 from ledgerloom.plans import reports as rep
 from ledgerloom.plans.cleaning import CleanTables
 from ledgerloom.plans.training import build_training_set
 from ledgerloom.operators.skew import keep_matching_keys
+from ledgerloom.sources.delimited import DelimitedTables
 from ledgerloom.sources.raw import RawTables
 from ledgerloom.sources.store import TableStore, shared_folder
 from ledgerloom.streaming import ledger as streams
@@ -376,6 +378,21 @@ def loan_debt_to_income(spark, tables_dir):
     return rep.loan_debt_to_income(feat.transactions_before_loan(rep.dedupe_trans(trans), loan))
 
 
+def overdraft_episodes(spark, tables_dir):
+    """Each unbroken spell of an account in a negative balance."""
+    return hist.overdraft_episodes(_clean(spark, tables_dir)["trans"])
+
+
+def monthly_balance_panel(spark, tables_dir):
+    """Per account and month, quiet months included: closing and mean daily balance."""
+    return hist.monthly_balance_panel(_clean(spark, tables_dir)["trans"])
+
+
+def loan_arrears_by_month(spark, tables_dir):
+    """Per loan and instalment: what was due, what was paid and the arrears so far."""
+    return hist.loan_arrears_by_month(RawTables(spark, tables_dir)["trans"], _clean(spark, tables_dir)["loan"])
+
+
 # Publishing and validation ---------------------------------------------------------------
 
 def load_bank_tables(spark, tables_dir, location=None):
@@ -383,6 +400,12 @@ def load_bank_tables(spark, tables_dir, location=None):
     return ing.load_bank_tables(RawTables(spark, tables_dir), _store(spark, tables_dir, location))
 
 
+def load_delimited_extracts(spark, extracts_dir, location=None):
+    """Clean and publish the eight delimited extracts of a folder (``account.asc``, ``trans.asc``
+    and so on) under the namespace ``bank``, and report what each column holds."""
+    return ing.publish_and_profile(DelimitedTables(spark, extracts_dir), _store(spark, extracts_dir, location))
+
+
 def validate_raw_trans(spark, tables_dir, location=None):
     """Store valid ledger rows cleaned and quarantine failing rows with reasons."""
     raw = RawTables(spark, tables_dir)
@@ -435,6 +458,22 @@ def stream_loan_behavior_features(spark, tables_dir, location=None):
 
 # Model ------------------------------------------------------------------------------------
 
+def training_feature_screening(spark, tables_dir, location=None):
+    """How well each feature of the corrected training table alone tells defaulted loans."""
+    from ledgerloom.plans.model import feature_screening
+
+    training = build_loan_training_set_corrected(spark, tables_dir, location, namespace="feature_screening")
+    return feature_screening(training, _store(spark, tables_dir, location, "feature_screening"))
+
+
+def preapproval_scores(spark, tables_dir, location=None):
+    """Per account, with or without a loan: the probability that a loan to it would default."""
+    from ledgerloom.plans import model
+
+    clean = _clean(spark, tables_dir)
+    return model.preapproval_scores(clean["trans"], clean["loan"], _store(spark, tables_dir, location, "preapproval"))
+
+
 def default_risk_model(spark, tables_dir, location=None):
     """Out-of-sample default probabilities from a model on the corrected training table."""
     from ledgerloom.plans.model import default_scores

@@ -1,10 +1,9 @@
 """Semicolon-delimited bank extracts, as the bank delivers them.
 
-Each file has one header line and ``;`` between fields; columns are matched by position.
-Some extracts enclose text in double quotes. The reader keeps every field as text, quotes
+Each file has one header line and ``;`` between fields; columns are matched by position and
+``\\N`` is a missing value. Every field is kept as the text in the file, enclosing quotes
 included, so that the cleaning plans see exactly what the raw Parquet tables hold; ids are
-cast to 64-bit integers. Both LF and CRLF line endings are read; a CR left on the last
-field is removed by the cleaning plans.
+cast to 64-bit integers.
 """
 
 from __future__ import annotations
@@ -15,34 +14,52 @@ from pyspark.sql import types as T
 
 from ledgerloom.sources.raw import RAW_SCHEMAS
 
+#: Extracts whose text fields are enclosed in double quotes and may hold a ``;`` there.
+ENCLOSED = ("account", "client", "card")
+#: A separator and the field after it: a quoted text with what follows it, or plain text.
+ENCLOSED_FIELD = ';("[^"]*"[^;]*|[^;]*)'
+MISSING = r"\N"
+
 
 def read_delimited(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a delimited extract of ``table`` into its raw layout.
+    """Read a delimited extract of ``table`` (a file or a folder of files) into its raw layout.
 
-    Quotes are not interpreted (they stay in the values, as in the raw tables), so the
-    parser splits on every ``;``. Empty fields become empty text, never NULL.
+    A ``;`` inside double quotes belongs to the field in the extracts named in ``ENCLOSED``
+    and separates fields in all others. Empty fields become empty text; fields missing at the
+    end of a short line become NULL.
     """
-    schema = RAW_SCHEMAS[table]
-    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema])
-    df = (
-        spark.read.schema(text_schema)
-        .option("sep", ";")
+    lines = (
+        # the CSV reader skips each file's header; with a separator that no extract holds,
+        # it returns whole lines
+        spark.read.schema("line string")
         .option("header", True)
-        .option("quote", "\u0000")
+        .option("sep", "\u0001")
+        .option("lineSep", "\n")
+        .option("quote", "")
         .option("escape", "\u0000")
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
         .csv(path)
     )
-    return df.select(
-        *[
-            F.col(f.name).try_cast("bigint").alias(f.name)
-            if isinstance(f.dataType, T.LongType)
-            else F.col(f.name)
-            for f in schema
-        ]
-    )
+    if table in ENCLOSED:
+        fields = F.regexp_extract_all(F.concat(F.lit(";"), "line"), F.lit(ENCLOSED_FIELD), F.lit(1))
+    else:
+        fields = F.split("line", ";")
+    columns = []
+    for i, field in enumerate(RAW_SCHEMAS[table]):
+        text = F.nullif(F.get("fields", F.lit(i)), F.lit(MISSING))
+        columns.append((text.try_cast("bigint") if isinstance(field.dataType, T.LongType) else text).alias(field.name))
+    return lines.select(fields.alias("fields")).select(*columns)
+
+
+class DelimitedTables:
+    """Lazy access to the eight extracts of a folder, named ``account.asc``, ``trans.asc`` and so
+    on. It can stand wherever ``sources.raw.RawTables`` can."""
+
+    def __init__(self, spark: SparkSession, folder: str, suffix: str = ".asc"):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.suffix = suffix
 
+    def __getitem__(self, table: str) -> DataFrame:
+        return read_delimited(self.spark, f"{self.folder}/{table}{self.suffix}", table)

@@ -32,3 +32,12 @@ def test_quotes_and_spaces_are_kept(spark, scratch):
         f.write('disp_id;client_id;account_id;type\r\n1;2;3;"OWNER"\r\n4;5;6; "owner" \r\n')
     got = sorted(tuple(r) for r in read_delimited(spark, path, "disp").collect())
     assert [r[3].rstrip("\r") for r in got] == ['"OWNER"', ' "owner" ']
+
+
+def test_separator_inside_quotes(spark, scratch):
+    path = os.path.join(scratch, "card.asc")
+    # Two cards made up for the test: a separator inside quotes, and a missing issue date.
+    with open(path, "w", newline="") as f:
+        f.write('card_id;disp_id;type;issued\n1;2;"gold;x";950101 00:00:00\r\n3;\\N;"";\\N\n')
+    got = sorted(tuple(r) for r in read_delimited(spark, path, "card").collect())
+    assert got == [(1, 2, '"gold;x"', "950101 00:00:00\r"), (3, None, '""', None)]
