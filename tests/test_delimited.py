@@ -2,8 +2,11 @@
 
 import os
 
-from ledgerloom.sources.delimited import read_delimited
+from ledgerloom import CORRECTED
+from ledgerloom.plans.training import build_training_set
+from ledgerloom.sources.delimited import DelimitedTables, read_delimited
 from ledgerloom.sources.raw import RAW_SCHEMAS, RawTables
+from ledgerloom.sources.store import TableStore
 
 
 def test_ledger_extract_reads_back_as_text(spark, scratch):
@@ -41,3 +44,16 @@ def test_separator_inside_quotes(spark, scratch):
         f.write('card_id;disp_id;type;issued\n1;2;"gold;x";950101 00:00:00\r\n3;\\N;"";\\N\n')
     got = sorted(tuple(r) for r in read_delimited(spark, path, "card").collect())
     assert got == [(1, 2, '"gold;x"', "950101 00:00:00\r"), (3, None, '""', None)]
+
+
+def test_training_table_from_delimited_extracts(spark, scratch):
+    raw = RawTables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    for table, schema in RAW_SCHEMAS.items():
+        with open(os.path.join(scratch, f"{table}.asc"), "w", newline="") as f:
+            f.write(";".join(schema.fieldNames()) + "\n")
+            f.writelines(";".join(r"\N" if v is None else str(v) for v in row) + "\n" for row in raw[table].collect())
+    results = []
+    for name, tables in (("from_text", DelimitedTables(spark, scratch)), ("from_parquet", raw)):
+        rows = build_training_set(tables, TableStore(spark, name, scratch), CORRECTED).collect()
+        results.append(sorted(map(str, rows)))
+    assert results[0] and results[0] == results[1]
