@@ -3,20 +3,21 @@
 The states are contexts: no words, one word, or several. An arc reads a word, adds its
 smoothed log-probability and leads to the longest known context that ends in it. A state
 without an arc for a word has a failure arc to the next shorter context, with a weight that
-keeps the probabilities summing to one. A text is scored in one pass from left to right.
+keeps the probabilities summing to one.
 
-The automaton holds the words and n-grams that make up at least one part in ``KEPT_WORDS`` or
-``KEPT_NGRAMS`` of the training tokens. There can be no more of them than that number, so it
-fits on every executor whatever the size of the corpus. The counts of all other words stay
-distributed: a pass emits the rare words of each text, and a join adds their shares exactly.
+Every n-gram of the training texts has its arc, whatever its count. The arcs and the weights
+of the failure arcs lie in tables, one for each length, and words are looked up there by joins.
+Only the most frequent arcs are also sent to every executor, which saves looking them up and
+keeps them from crowding one task; there can be no more of them than ``KEPT_NGRAMS``.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from itertools import repeat
+from dataclasses import dataclass
+from functools import reduce
+from hashlib import md5
 from math import ceil, log10
 
 import numpy as np
@@ -25,15 +26,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.storage import stored
-from ledgerloom.operators.skew import skew_join
+from ledgerloom.operators.skew import BROADCAST_ROWS
 
 ORDER = 3
+#: The most words that get small numbers, and the most arcs that are sent to every executor.
 KEPT_WORDS = 1_000_000
 KEPT_NGRAMS = 200_000
 #: What absolute discounting takes from each n-gram's count.
 DISCOUNT = 0.75
 END = b"\n"
-_SHIFT = 21  # word numbers stay below 2^21
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -65,111 +66,60 @@ class Corpus:
         return (count + 1) / (self.total + self.different + 1)
 
 
-@dataclass
-class Automaton:
-    """``arcs`` maps (state << 21 | word number) to (log10 probability, next state); ``failures``
-    maps a state to (log10 weight, shorter state). State 0 has no context."""
+class Numbers(dict):
+    """The number of every word. Frequent words are numbered from 1, all others have 63 bits of
+    their hash, below zero; 0 stands for no word."""
 
-    words: dict[bytes, int]
-    base: list[float]
-    arcs: dict[int, tuple[float, int]] = field(default_factory=dict)
-    failures: dict[int, tuple[float, int]] = field(default_factory=dict)
+    def __missing__(self, word: bytes) -> int:
+        return (int(md5(word).hexdigest()[:16], 16) | 1 << 63) - (1 << 64)
 
 
-class Reader:
-    """Reads many texts at once with an automaton held in arrays.
+def _hashed_number(word: str) -> Column:
+    return F.conv(F.substring(F.md5(word), 1, 16), 16, -10).cast("long").bitwiseOR(F.lit(-(1 << 63)))
+
+
+def _names(length: int) -> list[str]:
+    """The columns of an n-gram, from its first word to its last, w1."""
+    return [f"w{k}" for k in range(length, 0, -1)]
 
-    Texts lie one after another, and a step moves every position that still has to: all start
-    in the state of their previous word's longest context, and those without an arc for
-    their word take failure arcs together. As a state depends on the last words only, the
-    states come from one more look-up per word of context.
-    """
 
-    def __init__(self, model: Automaton):
-        self.words = model.words
-        keys = np.array(sorted(model.arcs), np.int64)
-        values = [model.arcs[k] for k in keys.tolist()]
-        self.base = np.append(model.base, 0.0)
-        self.keys = np.append(keys, np.iinfo(np.int64).max)
-        self.longer = self.keys[len(self.words) :]
-        self.chance = np.array([*(v for v, _ in values), 0.0])
-        self.next = np.array([*(s for _, s in values), 0], np.int64)
-        self.weight, self.shorter = np.zeros(len(model.failures) + 1), np.zeros(len(model.failures) + 1, np.int64)
-        for state, (weight, shorter) in model.failures.items():
-            self.weight[state], self.shorter[state] = weight, shorter
-        # turns that make a word's state right: one for each word of the longest context
-        self.depth, level = 0, self.shorter
-        while level.any():
-            self.depth, level = self.depth + 1, self.shorter[level]
-
-    def follow(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The score of reading each word in its state, and the next state. A word that is not
-        in the automaton (-1) only pays for the failure arcs and ends without context."""
-        score, after = np.zeros(len(word)), np.zeros(len(word), np.int64)
-        left = np.arange(len(word))
-        while len(left):
-            # arcs without context lie first, one for each word, and need no search
-            place = np.maximum(word[left], 0)
-            deep = np.flatnonzero((state[left] > 0) & (word[left] >= 0))
-            keys = state[left[deep]] << _SHIFT | word[left[deep]]
-            place[deep] = len(self.words) + np.searchsorted(self.longer, keys)
-            found = (state[left] == 0) & (word[left] >= 0)
-            found[deep] = self.keys[place[deep]] == keys
-            score[left[found]] += self.chance[place[found]]
-            after[left[found]] = self.next[place[found]]
-            left = left[~found & (state[left] > 0)]
-            score[left] += self.weight[state[left]]
-            state[left] = self.shorter[state[left]]
-        return score, after
-
-    def score(self, texts: list[str | None]) -> tuple[np.ndarray, ...]:
-        """Per text its tokens, those known here, their base score, and the model's score; then the
-        number of the text and the word for each word left to look up elsewhere, whose share is
-        in neither score."""
-        read = [tokens(t) for t in texts]
-        sizes = np.array([len(t) for t in read])
-        flat = [t for text in read for t in text]
-        word = np.fromiter(map(self.words.get, flat, repeat(-1)), np.int64, len(flat))
-        first = np.cumsum(sizes) - sizes
-        after = np.where(word >= 0, self.next[word], 0)  # right as far as one word of context
-        state = np.append(0, after[:-1])
-        state[first] = 0
-        for _ in range(self.depth):  # each turn makes the contexts right for one more word
-            _, after = self.follow(state.copy(), word)
-            state = np.append(0, after[:-1])
-            state[first] = 0
-        score, _ = self.follow(state, word)
-        rare = np.flatnonzero(word < 0)
-        sums = lambda values: np.add.reduceat(values, first)
-        return sizes, sums((word >= 0).astype(np.int64)), sums(self.base[word]), sums(score), np.repeat(np.arange(len(read)), sizes)[rare], [flat[i] for i in rare.tolist()]
-
-
-def build_automaton(words: list[tuple[bytes, int]], ngrams: list[list[tuple[int, int, int]]], corpus: Corpus) -> Automaton:
-    """The automaton of kept words (word, count) and kept n-grams. ``ngrams[k]`` lists those of
-    k + 2 words as (number of the n-gram before the last word, last word, count), numbered by
-    their place in the list, as words are. With an n-gram, its parts must be kept too."""
-    made = Automaton({w: i for i, (w, _) in enumerate(words)}, [log10(corpus.base(n)) for _, n in words])
-    chance, own, shorter = {}, {}, {0: 0}  # by arc, by arc, and by state
-    for i, (_, count) in enumerate(words):
-        chance[i], own[i], shorter[1 + i] = corpus.word(count), 1 + i, 0
-    weights: dict[int, float] = {}
-    first, counts = 1, [n for _, n in words]
-    for level, kept in enumerate(ngrams):
-        longer, last = first + len(counts), level == len(ngrams) - 1
-        for context, _, count in kept:
-            weights[first + context] = weights.get(first + context, 1.0) - (count - DISCOUNT) / counts[context]
-        for i, (context, word, count) in enumerate(kept):
-            state = first + context
-            arc, below = state << _SHIFT | word, shorter[state] << _SHIFT | word
-            chance[arc] = (count - DISCOUNT) / counts[context] + weights[state] * chance[below]
-            if last:  # no arc leaves the longest n-grams, so the next context drops their first word
-                own[arc] = own[below]
-            else:
-                own[arc], shorter[longer + i] = longer + i, own[below]
-        first, counts = longer, [n for *_, n in kept]
-    made.failures = {state: (log10(weights.get(state, 1.0)), below) for state, below in shorter.items() if state}
-    made.arcs = {arc: (log10(share), own[arc]) for arc, share in chance.items()}
-    return made
+def _read(texts: list[str | None], numbers: Numbers, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens in each text, and for every token of all texts, one after another, the numbers
+    of the ``order`` words up to it, 0 where the text had not begun."""
+    read = [tokens(t) for t in texts]
+    sizes = np.array([len(t) for t in read])
+    flat = [t for text in read for t in text]
+    word = np.fromiter(map(numbers.__getitem__, flat), np.int64, len(flat))
+    place = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    ngrams = np.zeros((order, len(flat)), np.int64)
+    for back in range(min(order, len(flat))):
+        ngrams[order - 1 - back, back:] = np.where(place[back:] >= back, word[: len(word) - back], 0)
+    return sizes, ngrams
+
+
+def _mixed(ngrams: np.ndarray) -> np.ndarray:
+    mixed = np.zeros(ngrams.shape[1], np.int64)
+    for word in ngrams:
+        mixed = (mixed ^ word) * np.int64(0x1E3779B97F4A7C15)
+        mixed ^= mixed >> np.int64(29)
+    return mixed
+
+
+@dataclass
+class LanguageModel:
+    """``arcs[k]`` has all n-grams of k words with their count ``n`` and ``share``, the probability
+    of the last word after the others. ``failures[k]`` has all contexts of k words with ``weight``,
+    what is left there for words without an arc. ``base`` are the log10 add-one probabilities of
+    the words numbered from 1. ``frequent`` are the most frequent n-grams of full length, a column
+    each, in the order of their mixed numbers, and ``chance`` their log10 probabilities."""
+
+    corpus: Corpus
+    numbers: Numbers
+    base: np.ndarray
+    arcs: dict[int, DataFrame]
+    failures: dict[int, DataFrame]
+    frequent: np.ndarray
+    chance: np.ndarray
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,104 +134,117 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield put()
 
 
-def _count_ngrams(shared, level: int):
-    """Counts the n-grams of ``level`` + 2 words whose first and last parts are kept, as
-    (number of the first part << 21 | last word)."""
+def _find_ngrams(shared, order: int):
+    names = _names(order)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, kept = shared.value
-        found, size = [], 0
-
-        def put() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts.astype(np.int64))], ["ngram", "n"])
-
         for batch in batches:
-            for text in batch.column(0):
-                read = tokens(text.as_py())
-                last = np.fromiter(map(words.get, read, repeat(-1)), np.int64, len(read))
-                part = last  # the number of the kept n-gram that ends at each token, or -1
-                for keys in [*kept, None]:
-                    ngram = part[:-1] << _SHIFT | last[1:]
-                    known = (part[:-1] >= 0) & (part[1:] >= 0)
-                    if keys is None:
-                        found.append(ngram[known])
-                        break
-                    place = np.minimum(np.searchsorted(keys, ngram), len(keys) - 1)
-                    part, last = np.where(known & (keys[place] == ngram), place, -1), last[1:]
-                size += len(read)
-                if size > 4_000_000:
-                    yield put()
-                    found, size = [], 0
-        yield put()
+            for at in range(0, batch.num_rows, 1000):
+                _, ngrams = _read(batch.slice(at, 1000).column(0).to_pylist(), shared.value, order)
+                yield pa.RecordBatch.from_arrays([pa.array(w) for w in ngrams], names)
 
     return work
 
 
-def fit_language_model(texts: DataFrame, order: int = ORDER) -> tuple[DataFrame, Corpus, Automaton]:
-    """Count the tokens of ``texts`` (column text) and build the automaton. Returns the counts of
-    all words (word, n), their totals and the automaton."""
+def _look_up(left: DataFrame, right: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    """Join on the words ``key``. A small right side is broadcast; otherwise Spark splits the
+    partitions that common words make large."""
+    return left.join(F.broadcast(right) if right.count() <= BROADCAST_ROWS else right, key, how)
+
+
+def fit_language_model(texts: DataFrame, order: int = ORDER) -> LanguageModel:
+    """Count the n-grams of up to ``order`` words in ``texts`` (column text), all of them, and
+    give each its smoothed probability."""
     spark = texts.sparkSession
     texts = texts.select("text")
     counts = stored(texts.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     row = counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     corpus = Corpus(*(v or 0 for v in row))
     least = lambda kept: max(2, ceil(corpus.total / kept))  # at most ``kept`` n-grams can be that frequent
-    frequent = counts.where(F.col("n") >= least(KEPT_WORDS)).orderBy(F.desc("n"), "word").toPandas()
-    words = [(bytes(w), int(n)) for w, n in zip(frequent["word"], frequent["n"], strict=True)]
-    common = {w: i for i, (w, n) in enumerate(words) if n >= least(KEPT_NGRAMS)}
-    kept, ngrams = [], []
-    for level in range(order - 1):
-        shared = spark.sparkContext.broadcast((common, kept))
-        found = texts.mapInArrow(_count_ngrams(shared, level), "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
-        rows = found.where(F.col("n") >= least(KEPT_NGRAMS)).orderBy("ngram").toPandas()
-        if rows.empty:
-            break
-        keys = rows["ngram"].to_numpy(dtype=np.int64)
-        kept = [*kept, keys]
-        ngrams.append(list(zip((keys >> _SHIFT).tolist(), (keys & ((1 << _SHIFT) - 1)).tolist(), rows["n"].tolist(), strict=True)))
-    return counts, corpus, build_automaton(words, ngrams, corpus)
-
-
-def language_model_scores(documents: DataFrame, counts: DataFrame, corpus: Corpus, automaton: Automaton) -> DataFrame:
+    common = counts.where(F.col("n") >= least(KEPT_WORDS)).orderBy(F.desc("n"), "word").toPandas()
+    numbers = Numbers({bytes(w): i for i, w in enumerate(common["word"], 1)})
+    kept = pa.table({"w1": pa.array(list(numbers.values()), pa.int64()), "n": pa.array(common["n"], pa.int64())})
+    rare = counts.where(F.col("n") < least(KEPT_WORDS)).groupBy(_hashed_number("word").alias("w1")).agg(F.sum("n").alias("n"))
+    words = rare.union(spark.createDataFrame(kept)) if numbers else rare
+
+    names = _names(order)
+    shared = spark.sparkContext.broadcast(numbers)
+    found = texts.mapInArrow(_find_ngrams(shared, order), ", ".join(f"{w} long" for w in names))
+    # those that begin with 0 are shorter; they count for the lengths below
+    ngrams = {order: stored(found.groupBy(*names).agg(F.count("*").alias("n")), f"ngrams-{order}")}
+    for k in range(order - 1, 1, -1):
+        ngrams[k] = stored(ngrams[k + 1].groupBy(*_names(k)).agg(F.sum("n").alias("n")), f"ngrams-{k}")
+    share = F.when(F.lit(corpus.total > 0), (F.col("n") - corpus.discount) / max(corpus.total, 1)).otherwise(1.0)
+    arcs, failures = {1: stored(words.select("w1", "n", share.alias("share")), "arcs-1")}, {}
+    for k in range(2, order + 1):
+        names = _names(k)
+        own = ngrams[k].where(F.col(names[0]) != 0)
+        after = own.groupBy(*names[:-1]).agg(F.sum("n").alias("total"), (DISCOUNT * F.count("*") / F.sum("n")).alias("weight"))
+        failures[k - 1] = stored(after, f"failures-{k - 1}")
+        lower = arcs[k - 1].select(*names[1:], F.col("share").alias("lower"))
+        both = _look_up(_look_up(own, failures[k - 1], names[:-1]), lower, names[1:])
+        arcs[k] = stored(both.select(*names, "n", ((F.col("n") - DISCOUNT) / F.col("total") + F.col("weight") * F.col("lower")).alias("share")), f"arcs-{k}")
+    # a last word without a small number is looked up anyway, for its count
+    top = arcs[order].where((F.col("n") >= least(KEPT_NGRAMS)) & (F.col("w1") > 0)).toPandas()
+    frequent = top[_names(order)].to_numpy(dtype=np.int64).T
+    place = np.argsort(_mixed(frequent))
+    base = np.array([0.0, *(log10(corpus.base(n)) for n in common["n"].tolist())])
+    return LanguageModel(corpus, numbers, base, arcs, failures, frequent[:, place], np.log10(top["share"].to_numpy(dtype=float)[place]))
+
+
+def language_model_scores(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row of ``documents``: doc_id, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``base_score`` (add-one unigrams) and ``score``, both log10 probabilities of the whole text.
 
     A null text counts as empty and has one token, its end. Repeated rows get equal scores,
     and other columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(Reader(automaton))
-    names = ["row", "doc_id", "word", "n", "n_known", "base", "score"]
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+    corpus, order = model.corpus, max(model.arcs)
+    names = _names(order)
+    shared = documents.sparkSession.sparkContext.broadcast((model.numbers, model.base, model.frequent, model.chance))
+    kinds = {"row": "long", "doc_id": "long", "n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"} | dict.fromkeys(names, "long")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        numbers, base, frequent, chance = shared.value
+        keys = _mixed(frequent)
+        types = [pa.int64() if kind == "long" else pa.float64() for kind in kinds.values()]
+        put = lambda size, **given: pa.RecordBatch.from_arrays([pa.array(given[n], t) if n in given else pa.nulls(size, t) for n, t in zip(kinds, types, strict=True)], list(kinds))
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                size, known, base, score, owner, rare = model.score(part.column(2).to_pylist())
-                # a row for each text, then one for each word to look up
-                whole = [part.column(0), part.column(1), pa.nulls(len(size), pa.binary()), pa.array(size), pa.array(known), pa.array(base), pa.array(score)]
-                yield pa.RecordBatch.from_arrays(whole, names)
-                if rare:
-                    more = [part.column(0).take(pa.array(owner)), None, pa.array(rare, pa.binary()), pa.array(np.ones(len(rare), np.int64)), None, None, None]
-                    yield pa.RecordBatch.from_arrays([pa.nulls(len(rare), k) if c is None else c for c, k in zip(more, kinds, strict=True)], names)
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                sizes, ngrams = _read(part.column(2).to_pylist(), numbers, order)
+                word = np.maximum(ngrams[-1], 0)
+                score, found = np.zeros(len(word)), np.zeros(len(word), bool)
+                if len(keys):
+                    place = np.minimum(np.searchsorted(keys, _mixed(ngrams)), len(keys) - 1)
+                    found = (frequent[:, place] == ngrams).all(0)
+                    score[found] = chance[place[found]]
+                sums = lambda values: np.add.reduceat(values, np.cumsum(sizes) - sizes)
+                # a row for each text, then one for each n-gram to look up
+                yield put(len(sizes), row=part.column(0), doc_id=part.column(1), n_tokens=sizes, n_known=sums((word > 0).astype(np.int64)), base_score=sums(base[word]), score=sums(score))
+                owner = np.repeat(part.column(0).to_numpy(), sizes)[~found]
+                yield put(len(owner), row=owner, **dict(zip(names, ngrams[:, ~found], strict=True)))
 
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    read = stored(rows.mapInArrow(work, "row long, doc_id long, word binary, n long, n_known long, base double, score double"), "scored")
-    whole = read.where("word is null").drop("word")
-    rare = read.where("word is not null").select("row", "word", "n")
-    rest = counts.where(F.col("n") < max(2, ceil(corpus.total / KEPT_WORDS))).select("word", F.col("n").alias("count"))
-    found = skew_join(rare, rest, "word", "left").select("row", F.coalesce("count", F.lit(0)).alias("count"), F.col("l.n").alias("n"))
-    # few different counts occur among the rare words of a text
-    found = found.groupBy("row", "count").agg(F.sum("n").alias("n"))
-    total, seen, share = F.lit(float(max(corpus.total, 1))), F.col("count"), F.lit(corpus.word(0))
-    model = F.log10(F.when(seen > 0, (seen - corpus.discount) / total).otherwise(share))
-    base = F.log10((seen + 1) / F.lit(float(corpus.total + corpus.different + 1)))
-    sums = found.groupBy("row").agg(
-        F.sum(F.when(seen > 0, F.col("n")).otherwise(0)).alias("more_known"), F.sum(base * F.col("n")).alias("more_base"), F.sum(model * F.col("n")).alias("more_score")
-    )
-    add = lambda name, more: F.col(name) + F.coalesce(more, F.lit(0))
-    return whole.join(sums, "row", "left").select(
-        "doc_id", F.col("n").alias("n_tokens"), add("n_known", "more_known").alias("n_known"), add("base", "more_base").alias("base_score"), add("score", "more_score").alias("score")
-    )
+    read = stored(rows.mapInArrow(work, ", ".join(f"{name} {kind}" for name, kind in kinds.items())), "read")
+    whole = read.where("n_tokens is not null").drop(*names)
+
+    rare = _look_up(read.where("w1 < 0").select("row", "w1"), model.arcs[1].where("w1 < 0").select("w1", "n"), ["w1"], "left")
+    base = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(corpus.total + corpus.different + 1)))
+    more = [rare.select("row", F.when(F.col("n") > 0, 1).otherwise(0).cast("long").alias("n_known"), base.alias("base_score"), F.lit(0.0).alias("score"))]
+    asked = read.where("w1 is not null").select("row", *names, F.lit(0.0).alias("score"), F.lit(1).cast("long").alias("times"))
+    for k in range(order, 0, -1):
+        names = _names(k)
+        met = _look_up(asked, model.arcs[k].select(*names, "share"), names, "left")
+        share = F.col("share") if k > 1 else F.coalesce("share", F.lit(corpus.word(0)))
+        # n-grams with an arc are summed up for each text, the others go on to the next shorter context
+        left = [F.when(share.isNull(), F.col(w)).alias(w) for w in names]
+        met = met.select("row", *left, (F.col("score") + F.coalesce(F.log10(share) * F.col("times"), F.lit(0.0))).alias("score"), "times")
+        met = stored(met.groupBy("row", *names).agg(F.sum("score").alias("score"), F.sum("times").alias("times")), f"met-{k}")
+        more.append(met.where("w1 is null").select("row", F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("base_score"), "score"))
+        if k > 1:
+            failed = _look_up(met.where("w1 is not null"), model.failures[k - 1].select(*names[:-1], "weight"), names[:-1], "left")
+            asked = failed.select("row", *names[1:], (F.col("score") + F.coalesce(F.log10("weight") * F.col("times"), F.lit(0.0))).alias("score"), "times")
+    parts = ["n_known", "base_score", "score"]
+    sums = reduce(DataFrame.union, more).groupBy("row").agg(*(F.sum(p).alias(f"more_{p}") for p in parts))
+    return whole.join(sums, "row", "left").select("doc_id", "n_tokens", *((F.col(p) + F.coalesce(f"more_{p}", F.lit(0))).alias(p) for p in parts))

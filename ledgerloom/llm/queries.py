@@ -52,9 +52,9 @@ def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     modulo 7 is not 2, next to that of plain word counts."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    counts, corpus, automaton = language_model.fit_language_model(documents.where(~held_out))
-    scores = language_model.language_model_scores(documents, counts, corpus, automaton)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(corpus.total).cast("long").alias("train_tokens"), "base_score", "score")
+    model = language_model.fit_language_model(documents.where(~held_out))
+    scores = language_model.language_model_scores(documents, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.corpus.total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def find_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

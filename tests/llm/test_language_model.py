@@ -1,4 +1,4 @@
-from collections import Counter
+from collections import Counter, defaultdict
 from math import log10
 
 import pytest
@@ -7,49 +7,47 @@ from ledgerloom.llm import language_model
 from tests.llm.rows import ODD_TEXTS, documents, sentences
 
 
-def test_scores_equal_counts_and_probabilities_sum_to_one(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "KEPT_WORDS", 60)
-    monkeypatch.setattr(language_model, "KEPT_NGRAMS", 400)
+@pytest.mark.parametrize(("order", "kept_words", "kept_ngrams"), [(3, 60, 400), (3, 1_000_000, 1), (2, 1, 400), (4, 60, 400)])
+def test_scores_equal_counts_and_probabilities_sum_to_one(spark, monkeypatch, order, kept_words, kept_ngrams):
+    """Against a model of all n-grams in dictionaries, however few of them are kept at hand."""
+    monkeypatch.setattr(language_model, "KEPT_WORDS", kept_words)
+    monkeypatch.setattr(language_model, "KEPT_NGRAMS", kept_ngrams)
     train = [*ODD_TEXTS[:7], *(f"The cat w{i % 9} sat on the mat {sentences(i, 12)}" for i in range(80))]
     tests = [*train[:20], "new words only", "the cat w1 SAT on the mat", *ODD_TEXTS[7:]]
-    table = documents(spark, train)
-    counts, corpus, model = language_model.fit_language_model(table)
-    rows = {r["doc_id"]: r for r in language_model.language_model_scores(documents(spark, tests), counts, corpus, model).collect()}
+    model = language_model.fit_language_model(documents(spark, train), order)
+    rows = {r["doc_id"]: r for r in language_model.language_model_scores(documents(spark, tests), model).collect()}
     seen = Counter(t for text in train for t in language_model.tokens(text))
-    total = seen.total()
+    total, corpus = seen.total(), model.corpus
     assert (corpus.total, corpus.different) == (total, len(seen))
-    assert len(model.words) < len(seen) and max(model.arcs) >> 21 > len(model.words)  # rare words apart; three-word arcs
+    assert len(model.numbers) < len(seen)  # rare words apart
+
+    after = defaultdict(Counter)
+    for text in train:
+        read = language_model.tokens(text)
+        for i in range(len(read)):
+            for k in range(1, min(i, order - 1) + 1):
+                after[tuple(read[i - k : i])][read[i]] += 1
+
+    def chance(context, token):
+        if not context:
+            return corpus.word(seen[token])
+        if not (counts := after.get(context)):
+            return chance(context[1:], token)
+        left = language_model.DISCOUNT * len(counts) / counts.total()
+        return max(counts[token] - language_model.DISCOUNT, 0) / counts.total() + left * chance(context[1:], token)
+
+    for context in [(), *list(after)[:200]]:
+        assert sum(chance(context, t) for t in [*seen, b"unseen word"]) == pytest.approx(1)
     for i, text in enumerate(tests):
         read = language_model.tokens(text)
         assert rows[i]["n_tokens"] == len(read) and rows[i]["n_known"] == sum(t in seen for t in read)
         assert rows[i]["base_score"] == pytest.approx(sum(log10((seen[t] + 1) / (total + len(seen) + 1)) for t in read))
-
-    def chance(state, token):
-        if (word := model.words.get(token)) is None:
-            weight = 1.0
-            while state:
-                step, state = model.failures[state]
-                weight *= 10**step
-            return weight * corpus.word(seen[token]), 0
-        weight = 1.0
-        while (arc := model.arcs.get(state << 21 | word)) is None:
-            step, state = model.failures[state]
-            weight *= 10**step
-        return weight * 10 ** arc[0], arc[1]
-
-    for state in [0, *model.failures]:
-        assert sum(chance(state, t)[0] for t in [*seen, b"unseen word"]) == pytest.approx(1)
-    for i, text in enumerate(tests):
-        state, score = 0, 0.0
-        for token in language_model.tokens(text):
-            share, state = chance(state, token)
-            score += log10(share)
-        assert rows[i]["score"] == pytest.approx(score)
+        assert rows[i]["score"] == pytest.approx(sum(log10(chance(tuple(read[max(0, j - order + 1) : j]), t)) for j, t in enumerate(read)))
     assert rows[21]["score"] > rows[21]["base_score"]
 
 
 def test_no_training_texts(spark):
-    counts, corpus, model = language_model.fit_language_model(documents(spark, []))
-    rows = language_model.language_model_scores(documents(spark, ["a b", None]), counts, corpus, model).collect()
+    model = language_model.fit_language_model(documents(spark, []))
+    rows = language_model.language_model_scores(documents(spark, ["a b", None]), model).collect()
     assert [(r["n_known"], r["base_score"]) for r in rows] == [(0, 0.0)] * 2
-    assert language_model.language_model_scores(documents(spark, []), counts, corpus, model).count() == 0
+    assert language_model.language_model_scores(documents(spark, []), model).count() == 0
