@@ -14,6 +14,8 @@ from ledgerloom.llm.exact_duplicates import exact_duplicates
 from ledgerloom.llm.storage import stored
 from ledgerloom.operators.skew import skew_join
 
+ROW = "_row"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose toxicity score reaches the threshold."""
@@ -22,25 +24,49 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return scored.where(F.col("_toxicity") < toxicity.THRESHOLD).drop("_toxicity")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, as a doc_id may be missing or stand in several rows.
+    They are stored, so that a row has the same number wherever it is read."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The texts of numbered rows, for operators that tell rows apart by doc_id."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``dropped``."""
-    return skew_join(docs, stored(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti")
+    """Numbered ``docs`` without the rows whose numbers are in ``dropped``."""
+    return skew_join(docs, stored(dropped.select(ROW).distinct(), "dropped"), ROW, "left_anti").drop(ROW)
+
+
+def _first_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row of each group (row number, group) of numbered ``docs``: that with the smallest
+    doc_id, and one without a doc_id only if the group has no other."""
+    members = stored(docs.select(ROW, "doc_id").join(groups, ROW), "members")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
+    firsts = members.groupBy("group").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1")
+    return _without(docs, skew_join(members, firsts, "group", condition=F.col(f"l.{ROW}") != F.col("r.first")))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id among equal texts."""
-    return _without(docs, exact_duplicates(docs).where(~F.col("kept")))
+    docs = _numbered(docs)
+    return _first_of_each(docs, exact_duplicates(_by_row(docs)).select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near duplicates."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_distance=2)
-    return _without(docs, groups.where("doc_id <> component_id"))
+    docs = _numbered(docs)
+    groups = simhash.near_duplicate_groups(_by_row(docs), shingle_words=3, max_distance=2)
+    return _first_of_each(docs, groups.select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return _without(docs, contamination.contaminated(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")))
+    docs = _numbered(docs)
+    found = contamination.contaminated(_by_row(docs), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return _without(docs, found.select(F.col("doc_id").alias(ROW)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
