@@ -265,7 +265,8 @@ def training_sample(documents: DataFrame, labels: DataFrame, size: int = TRAININ
     order = F.xxhash64("doc_id"), F.col("doc_id")
     chosen = usable.where("toxic = 1").orderBy(*order).limit(size // 2).union(usable.where("toxic = 0").orderBy(*order).limit(size - size // 2))
     texts = documents.select("doc_id", F.substring(F.coalesce(F.col("text"), F.lit("")), 1, 12 * TRAINING_WORDS).alias("text"))
-    rows = texts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").toPandas()
+    # one text for each label, however many rows have its doc_id
+    rows = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).orderBy("doc_id").toPandas()
     return rows["text"].tolist(), rows["toxic"].astype(int).tolist()
 
 

@@ -50,3 +50,10 @@ def test_held_out_labels_are_not_read(spark):
     texts, toxic = toxicity.training_sample(table, labels, 100)
     assert len(texts) == 100 and sum(toxic) == 50 and not out & set(texts) and 60 < len(out) < 140
     assert toxicity.toxicity_scores(table, toxicity.fit_toxicity(table, labels.limit(0))).count() == 300
+
+
+def test_repeated_ids_give_one_training_text(spark):
+    table = documents(spark, [f"text {i}" for i in range(300)], [i % 30 for i in range(300)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(30)], "doc_id long, toxic int")
+    texts, toxic = toxicity.training_sample(table, labels, 10)
+    assert len(texts) == len(toxic) == 10 and sum(toxic) == 5
