@@ -25,8 +25,6 @@ INPUT = 12
 TRIGRAMS = 1 << 15
 #: Labelled texts that the network is fitted on, at most; half of them toxic if there are so many.
 TRAINING_TEXTS = 4000
-#: Words of a training text that are read, at most: the label of a longer text says little about each window.
-TRAINING_WORDS = 480
 #: Training texts that a word must occur in to get an embedding of its own.
 WORD_TEXTS = 8
 CACHED_WORDS = 200_000
@@ -151,7 +149,7 @@ def windows(count: int) -> np.ndarray:
 def train(texts: list[str], labels: list[int], passes: int = 4, batch: int = 64, rate: float = 0.01, seed: int = 0) -> Network:
     """Fit a network to labelled texts. Each step scores all windows of some texts and learns
     from the highest one of each, as one toxic window makes a text toxic."""
-    read = [split_words(t)[:TRAINING_WORDS] or [""] for t in texts]
+    read = [split_words(t) or [""] for t in texts]
     seen: dict[str, int] = {}
     for text in read:
         for word in set(text):
@@ -264,7 +262,7 @@ def training_sample(documents: DataFrame, labels: DataFrame, size: int = TRAININ
     usable = usable.where(~held_out(F.col("doc_id")))
     order = F.xxhash64("doc_id"), F.col("doc_id")
     chosen = usable.where("toxic = 1").orderBy(*order).limit(size // 2).union(usable.where("toxic = 0").orderBy(*order).limit(size - size // 2))
-    texts = documents.select("doc_id", F.substring(F.coalesce(F.col("text"), F.lit("")), 1, 12 * TRAINING_WORDS).alias("text"))
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     # one text for each label, however many rows have its doc_id
     rows = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).orderBy("doc_id").toPandas()
     return rows["text"].tolist(), rows["toxic"].astype(int).tolist()

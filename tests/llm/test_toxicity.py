@@ -57,3 +57,10 @@ def test_repeated_ids_give_one_training_text(spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(30)], "doc_id long, toxic int")
     texts, toxic = toxicity.training_sample(table, labels, 10)
     assert len(texts) == len(toxic) == 10 and sum(toxic) == 5
+
+
+def test_long_texts_are_learned_to_their_end(spark):
+    """The bad word is made up, and stands after a thousand others."""
+    table = documents(spark, [f"{sentences(i, 1000)} {'gnarf' if i % 2 else 'w1'}" for i in range(60)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int")
+    assert "gnarf" in toxicity.fit_toxicity(table, labels).vocabulary
