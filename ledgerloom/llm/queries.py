@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import chat_format, contamination, exact_duplicates, language_model, main_text, packing, personal_data, repeated_passages, simhash, toxicity
+from ledgerloom.llm import chat_format, contamination, exact_duplicates, importance, language_model, main_text, packing, personal_data, repeated_passages, simhash, toxicity, web_archive, whitening
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,3 +76,19 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each page."""
     return main_text.extract_main_text(_table(spark, tables_dir, "pages"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding on the first four principal components, at unit variance."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"), components=4)
+
+
+def draw_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each document looks like the benchmark texts, and its rank if it is drawn."""
+    return importance.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def archive_web_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records of the pages as read back from their web archives."""
+    found = web_archive.archive_pages(_table(spark, tables_dir, "pages"))
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
