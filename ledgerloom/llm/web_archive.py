@@ -42,6 +42,8 @@ BLOCK_LINES, MOST_BLOCKS = 3000, 50_000
 KEY_CHARS = 300
 #: Records closer than ``GAP`` bytes are read at once, up to about ``READ`` bytes.
 GAP, READ = 1 << 16, 1 << 23
+#: Compressed records that one task reads.
+TASK_BYTES = 1 << 24
 
 PRINTABLE = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -292,8 +294,10 @@ def read_records(places: DataFrame, folder: str, payloads: bool = True) -> DataF
             found = [parse_record(data[offset - start : offset - start + length]) for _, offset, length in group]
             yield pa.RecordBatch.from_pylist(found if payloads else [r | {"payload": None} for r in found], types)
 
-    laid = places.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
-    return laid.mapInArrow(work, schema)
+    places = stored(places.select("file", "offset", "length"), "places")
+    # as many tasks as the records need, which are far larger than the rows that name them
+    tasks = ceil((places.agg(F.sum("length")).first()[0] or 1) / TASK_BYTES)
+    return places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset").mapInArrow(work, schema)
 
 
 def archive_pages(pages: DataFrame, folder: str | None = None, least_bytes: int = 0, payloads: bool = False) -> DataFrame:
