@@ -18,7 +18,9 @@ from ledgerloom.plans import cleaning as cl
 from ledgerloom.plans import features as feat
 from ledgerloom.plans import histories as hist
 from ledgerloom.plans import ingest as ing
+from ledgerloom.plans import payments as pay
 from ledgerloom.plans import reports as rep
+from ledgerloom.plans import risk
 from ledgerloom.plans.cleaning import CleanTables
 from ledgerloom.plans.training import build_training_set
 from ledgerloom.operators.skew import keep_matching_keys
@@ -393,6 +395,47 @@ def loan_arrears_by_month(spark, tables_dir):
     return hist.loan_arrears_by_month(RawTables(spark, tables_dir)["trans"], _clean(spark, tables_dir)["loan"])
 
 
+def loan_survival_curves(spark, tables_dir):
+    """Per instalment, the share of loans so far without arrears, and without an overdraft."""
+    trans, loan = _loan_ledger(spark, tables_dir)
+    return risk.loan_survival_curves(loan_arrears_by_month(spark, tables_dir), rep.dedupe_trans(trans), loan)
+
+
+def loan_book_cube(spark, tables_dir):
+    """The loan book by district, year, term and age bracket, with all subtotals."""
+    t = _clean(spark, tables_dir)
+    return risk.loan_book_cube(t["loan"], t["account"], applicant_age_brackets(spark, tables_dir))
+
+
+def default_patterns(spark, tables_dir, location=None):
+    """Combinations of account behaviour that many borrowers share, and their default lift."""
+    return risk.default_patterns(_history(spark, tables_dir), _store(spark, tables_dir, location, "patterns"))
+
+
+def recurring_payments(spark, tables_dir):
+    """Incomes and payments that recur: how often, how steadily, and when next."""
+    return pay.recurring_payments(_clean(spark, tables_dir)["trans"])
+
+
+def unusual_transactions(spark, tables_dir, location=None):
+    """Transactions over ten times what their account usually moved the year before."""
+    return pay.unusual_transactions(_clean(spark, tables_dir)["trans"], _store(spark, tables_dir, location, "unusual"))
+
+
+def money_flow_ranking(spark, tables_dir, location=None):
+    """Accounts and counterparty banks by how much of the transferred money gathers at them."""
+    from ledgerloom.plans.flows import money_flow_ranking as ranking
+
+    return ranking(_clean(spark, tables_dir)["trans"], _store(spark, tables_dir, location, "flows"))
+
+
+def customer_profiles(spark, tables_dir):
+    """Per client: accounts, balance, standing orders, loans and cards."""
+    from ledgerloom.plans.customers import customer_profiles as profiles
+
+    return profiles(_clean(spark, tables_dir))
+
+
 # Publishing and validation ---------------------------------------------------------------
 
 def load_bank_tables(spark, tables_dir, location=None):
@@ -456,6 +499,14 @@ def stream_loan_behavior_features(spark, tables_dir, location=None):
     return streams.loan_behavior_features(spark, _ledger_stream(spark, tables_dir), loan, paths)
 
 
+def stream_loan_arrears(spark, tables_dir, location=None):
+    """Stream the raw loans and the raw ledger and keep each loan's arrears current."""
+    from ledgerloom.streaming.arrears import loan_arrears
+
+    paths = _stream_paths(spark, "loan_arrears", tables_dir, location)
+    return loan_arrears(spark, streams.raw_stream(spark, "loan", tables_dir, "raw_loan*.parquet"), _ledger_stream(spark, tables_dir), paths)
+
+
 # Model ------------------------------------------------------------------------------------
 
 def training_feature_screening(spark, tables_dir, location=None):
@@ -466,6 +517,18 @@ def training_feature_screening(spark, tables_dir, location=None):
     return feature_screening(training, _store(spark, tables_dir, location, "feature_screening"))
 
 
+def loan_scorecard(spark, tables_dir, location=None):
+    """Bands of each training feature with steadily rising or falling default risk."""
+    training = build_loan_training_set_corrected(spark, tables_dir, location, namespace="scorecard")
+    return risk.loan_scorecard(training, _store(spark, tables_dir, location, "scorecard"))
+
+
+def loan_model_matrix(spark, tables_dir, location=None):
+    """The training table with monthly ratios as scaled numbers, in a train and a test part."""
+    training = build_loan_training_set_corrected(spark, tables_dir, location, namespace="model_matrix")
+    return risk.loan_model_matrix(training, loan_monthly_ratios(spark, tables_dir), _store(spark, tables_dir, location, "model_matrix"))
+
+
 def preapproval_scores(spark, tables_dir, location=None):
     """Per account, with or without a loan: the probability that a loan to it would default."""
     from ledgerloom.plans import model

@@ -27,18 +27,23 @@ C = F.col
 BATCH = "_batch"
 
 
-def raw_trans_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files: int | None = None
-) -> DataFrame:
-    """The raw ledger in ``folder`` as a stream, read with the declared raw schema. What
+def raw_stream(spark: SparkSession, table: str, folder: str, file_glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
+    """The raw ``table`` in ``folder`` as a stream, read with the declared raw schema. What
     matches ``file_glob`` may be files or folders of part files. A micro-batch takes all
     files that have arrived, or ``max_files`` of them."""
-    reader = spark.readStream.schema(RAW_SCHEMAS["trans"])
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
+def raw_trans_stream(
+    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files: int | None = None
+) -> DataFrame:
+    """The raw ledger in ``folder`` as a stream (see ``raw_stream``)."""
+    return raw_stream(spark, "trans", folder, file_glob, max_files)
+
+
 class StreamPaths:
     """Output, changelog and checkpoint folders of one streaming job."""
 
@@ -49,18 +54,26 @@ class StreamPaths:
 
 
 class Changelog:
-    """An append-only table of aggregate updates, one partition per micro-batch."""
+    """A table of aggregate updates, one partition per micro-batch, with a snapshot of the latest row
+    per key every ``snapshot_every`` batches.
+
+    Readers take the newest complete snapshot and the batches after it, so what they read
+    doesn't grow with the number of batches. Folders of earlier batches and snapshots are no longer
+    read and may be deleted.
+    """
 
-    def __init__(self, path: str, keys: list[str], schema: StructType):
+    def __init__(self, path: str, keys: list[str], schema: StructType, snapshot_every: int = 50):
         self.path = path
         self.keys = keys
         self.schema = StructType([*schema.fields, StructField(BATCH, LongType())])
+        self.snapshot_every = snapshot_every
 
     def create(self, spark: SparkSession) -> None:
         """Make the table's folder, so that it can be read before the first update."""
         spark.createDataFrame([], self.schema).write.mode("append").partitionBy(BATCH).parquet(self.path)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the updates of a batch, replacing those of an earlier try, and a snapshot if one is due."""
         (
             batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
@@ -68,18 +81,36 @@ class Changelog:
             .partitionBy(BATCH)
             .parquet(self.path)
         )
+        if (batch_id + 1) % self.snapshot_every == 0:
+            columns = [c for c in self.schema.fieldNames() if c != BATCH]
+            latest = self.current(batch.sparkSession, columns, before=batch_id)
+            latest.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{self.path}-snapshots/{batch_id}")
+
+    def _snapshots(self, spark: SparkSession) -> list[int]:
+        """The batches after which a complete snapshot was stored."""
+        folder = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}-snapshots/*/_SUCCESS")
+        found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folder)
+        return [int(f.getPath().getParent().getName()) for f in found or ()]
+
+    def updates(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The newest snapshot (of a batch earlier than ``before``, if given) and all updates after it."""
+        log = spark.read.schema(self.schema).parquet(self.path)
+        complete = [n for n in self._snapshots(spark) if before is None or n < before]
+        if not complete:
+            return log
+        snapshot = spark.read.schema(self.schema).parquet(f"{self.path}-snapshots/{max(complete)}")
+        return log.where(C(BATCH) > max(complete)).unionByName(snapshot)
 
-    def current(self, spark: SparkSession, columns: list[str]) -> DataFrame:
+    def current(self, spark: SparkSession, columns: list[str], before: int | None = None) -> DataFrame:
         """The latest row of every key (partial-aggregated ``max_by`` over batch ids)."""
-        log = spark.read.schema(self.schema).parquet(self.path)
         values = [c for c in columns if c not in self.keys]
-        latest = log.groupBy(*self.keys).agg(
+        latest = self.updates(spark, before).groupBy(*self.keys).agg(
             F.max_by(F.struct(*[C(c) for c in values]), C(BATCH)).alias("_row")
         )
         return latest.select(*[C(k) for k in self.keys], *[C(f"_row.{c}").alias(c) for c in values]).select(*columns)
 
 
-def _run_to_end(query) -> None:
+def run_to_end(query) -> None:
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -103,7 +134,7 @@ def ingest_trans(
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start(paths.output)
     if available_now:
-        _run_to_end(query)
+        run_to_end(query)
     return spark.read.parquet(paths.output)
 
 
@@ -125,7 +156,7 @@ def _aggregate_to_changelog(
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     if available_now:
-        _run_to_end(query)
+        run_to_end(query)
     return log.current(spark, columns)
 
 

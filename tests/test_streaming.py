@@ -11,7 +11,9 @@ from ledgerloom.plans import features as feat
 from ledgerloom.plans import reports as rep
 from ledgerloom.plans.cleaning import clean_loan, clean_trans
 from ledgerloom.sources.raw import RawTables
+from ledgerloom.plans.histories import loan_arrears_by_month
 from ledgerloom.streaming import ledger as streams
+from ledgerloom.streaming.arrears import COLUMNS, loan_arrears
 
 PARTS = 4
 
@@ -93,3 +95,52 @@ def test_latest_balance(spark, source, scratch):
         "account_id", "f.trans_id", "f.date", "f.balance"
     )
     assert rows(got) == rows(expected)
+
+
+def arrears(raw):
+    """The same arrears from whole tables."""
+    loan = clean_loan(raw["loan"])
+    due = loan_arrears_by_month(raw["trans"], loan)
+    paid = clean_trans(raw["trans"]).where("k_symbol = 'loanpmt'").select("account_id", "date", F.year("date").alias("year"), F.month("date").alias("month")).distinct()
+    last = due.join(loan.select("loan_id", "account_id"), "loan_id").join(paid, ["account_id", "year", "month"]).groupBy("loan_id").agg(F.max("date").alias("last_paid"))
+    totals = due.groupBy("loan_id").agg(F.count("*").alias("instalments"), F.sum("due").alias("due"), F.sum("paid").alias("paid"), F.sum(F.col("due") - F.col("paid")).alias("arrears"))
+    return totals.join(last, "loan_id", "left").select(*COLUMNS)
+
+
+@pytest.mark.parametrize("loans_first", [True, False])
+def test_loan_arrears_from_two_streams(spark, source, scratch, loans_first):
+    """In one order half of the ledger arrives before any loan, in the other after all of them; a file
+    a batch, a stop in between, and a snapshot after every second batch."""
+    raw, parts = source
+    loans = [raw["loan"].where(F.pmod("loan_id", F.lit(2)) == i) for i in range(2)]
+    early, late = os.path.join(scratch, "trans"), os.path.join(scratch, "loan")
+    os.makedirs(early), os.makedirs(late)
+    paths = streams.StreamPaths(spark, "arrears", scratch)
+
+    def run():
+        return loan_arrears(spark, streams.raw_stream(spark, "loan", late + "/*", max_files=1), streams.raw_stream(spark, "trans", early + "/*", max_files=1), paths)
+
+    land(loans, late, 2 if loans_first else 0)
+    land(parts, early, 0 if loans_first else 2)
+    for name in (early, late):  # a stream needs a folder to look into
+        os.makedirs(os.path.join(name, "empty"), exist_ok=True)
+    run()
+    land(loans, late, 1)
+    land(parts, early, 3)
+    run()
+    land(loans, late, 2)
+    land(parts, early, PARTS)
+    assert rows(run()) == rows(arrears(raw))
+    assert rows(run()) == rows(arrears(raw))
+
+
+def test_changelog_snapshots(spark, scratch):
+    """With a snapshot every third batch, and the batch after it tried twice."""
+    schema = spark.createDataFrame([], "k long, v long").schema
+    log = streams.Changelog(os.path.join(scratch, "log"), ["k"], schema, snapshot_every=3)
+    log.create(spark)
+    for batch, values in enumerate([{1: 1, 2: 1}, {2: 2}, {3: 3}, {1: 4}, {3: 5}, {4: 6}, {4: 7}]):
+        for _ in range(2):
+            log.write_batch(spark.createDataFrame(list(values.items()), schema), batch)
+    assert rows(log.current(spark, ["k", "v"])) == [(1, 4), (2, 2), (3, 5), (4, 7)]
+    assert log.updates(spark).count() == 5 and sorted(log._snapshots(spark)) == [2, 5]
