@@ -330,8 +330,8 @@ def loan_debt_to_income(history: DataFrame) -> DataFrame:
     return per_loan.select(
         "loan_id",
         "months",
-        exact_ratio(C("_in"), C("months"), 2, "decimal(16,2)").alias("avg_monthly_credit"),
-        exact_ratio(C("_out"), C("months"), 2, "decimal(16,2)").alias("avg_monthly_debit"),
+        exact_ratio(C("_in"), C("months"), 2, "decimal(22,2)").alias("avg_monthly_credit"),
+        exact_ratio(C("_out"), C("months"), 2, "decimal(22,2)").alias("avg_monthly_debit"),
         "payments",
         exact_ratio(C("payments") * C("months"), C("_in"), 4, "decimal(14,4)").alias("dti"),
     )

@@ -24,8 +24,8 @@ trxb4loan AS (
   FROM trans t JOIN loan l ON t.account_id = l.account_id AND t.date < l.date
 )
 SELECT loan_id, count(*) AS months,
-    CAST(CAST((CASE WHEN (count(*)) <> 0 THEN sign((sum(cin) * 100)::HUGEINT) * sign((count(*))::HUGEINT) * ((2 * abs((sum(cin) * 100)::HUGEINT) + abs((count(*))::HUGEINT)) // (2 * abs((count(*))::HUGEINT))) END) AS DECIMAL(28,0)) * 0.01 AS DECIMAL(16,2)) AS avg_monthly_credit,
-    CAST(CAST((CASE WHEN (count(*)) <> 0 THEN sign((sum(cout) * 100)::HUGEINT) * sign((count(*))::HUGEINT) * ((2 * abs((sum(cout) * 100)::HUGEINT) + abs((count(*))::HUGEINT)) // (2 * abs((count(*))::HUGEINT))) END) AS DECIMAL(28,0)) * 0.01 AS DECIMAL(16,2)) AS avg_monthly_debit,
+    CAST(CAST((CASE WHEN (count(*)) <> 0 THEN sign((sum(cin) * 100)::HUGEINT) * sign((count(*))::HUGEINT) * ((2 * abs((sum(cin) * 100)::HUGEINT) + abs((count(*))::HUGEINT)) // (2 * abs((count(*))::HUGEINT))) END) AS DECIMAL(28,0)) * 0.01 AS DECIMAL(22,2)) AS avg_monthly_credit,
+    CAST(CAST((CASE WHEN (count(*)) <> 0 THEN sign((sum(cout) * 100)::HUGEINT) * sign((count(*))::HUGEINT) * ((2 * abs((sum(cout) * 100)::HUGEINT) + abs((count(*))::HUGEINT)) // (2 * abs((count(*))::HUGEINT))) END) AS DECIMAL(28,0)) * 0.01 AS DECIMAL(22,2)) AS avg_monthly_debit,
     max(pmt) AS payments,
     CAST(CAST((CASE WHEN (sum(cin)) <> 0 THEN sign((CAST(max(pmt) * 100 AS HUGEINT) * count(*) * 100)::HUGEINT) * sign((sum(cin))::HUGEINT) * ((2 * abs((CAST(max(pmt) * 100 AS HUGEINT) * count(*) * 100)::HUGEINT) + abs((sum(cin))::HUGEINT)) // (2 * abs((sum(cin))::HUGEINT))) END) AS DECIMAL(28,0)) * 0.0001 AS DECIMAL(14,4)) AS dti
   FROM (SELECT loan_id, year(date), month(date),

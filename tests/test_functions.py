@@ -10,7 +10,7 @@ from ledgerloom.functions.brackets import age_bracket
 from ledgerloom.functions.dates import birth_number_parts, date_from_yymmdd
 from ledgerloom.functions.numbers import account_number, exact_mean, exact_ratio, int_from_text
 from ledgerloom.functions.text import code_key, is_owner, unquote
-from ledgerloom.plans.features import default_label
+from ledgerloom.plans.features import client_demographics, default_label
 
 
 def column(spark, values, expr, type_="string"):
@@ -93,3 +93,10 @@ def test_exact_mean_and_ratio(spark):
         exact_ratio(F.lit(5), F.lit(8), 2, "decimal(20,2)").alias("d"),
     ).first()
     assert tuple(third) == (Decimal("0.33333333"), Decimal("-0.67"), None, Decimal("0.63"))
+
+
+def test_clients_keep_their_row_without_a_home_district(spark):
+    client = spark.createDataFrame([(1, "f", 7), (2, "m", None), (3, "m", 8)], "client_id long, gender string, district_id long").withColumn("birth_date", F.lit("1970-12-13").cast("date"))
+    demos = spark.createDataFrame([(7, 60.5, 9000)], "district_id long, urbanratio double, avgsal int").selectExpr("*", "1.5 as un95", "2.5 as un96", "0.1 as selfemprate")
+    got = {r.client_id: (r.gender, r.urbanratio, r.avgsal) for r in client_demographics(client, demos).collect()}
+    assert got == {1: ("f", 60.5, 9000), 2: ("m", None, None), 3: ("m", None, None)}

@@ -1,14 +1,14 @@
 """Values that only large tables reach, and ledgers stored as folders of part files."""
 
 import os
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, getcontext
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledgerloom import jobs
-from ledgerloom.functions.numbers import exact_ratio, fits_int, int_from_text
+from ledgerloom.functions.numbers import decimal_from_text, exact_ratio, fits_int, int_from_text
 from ledgerloom.operators.skew import skew_join
 from ledgerloom.plans.ingest import merge_trans_extract, start_ledger_table
 from ledgerloom.sources.store import TableStore
@@ -18,9 +18,11 @@ def test_numbers_beyond_int_never_become_zero(spark):
     values = spark.createDataFrame([("3000000000.00",), ("-3000000000.00",), ("x",), ("2147483647.4",)], "t string")
     assert [r[0] for r in values.select(fits_int(F.col("t"))).collect()] == [False, False, None, True]
     assert [r[0] for r in values.where("t in ('x', '2147483647.4')").select(int_from_text(F.col("t"))).collect()] == [0, 2147483647]
-    for text in ("3000000000.00", "-3000000000.00"):
-        with pytest.raises(PySparkException):
-            values.where(F.col("t") == text).select(int_from_text(F.col("t"))).collect()
+    for text in ("3000000000.00", "-3000000000.00", "1" * 30, "-" + "9" * 60 + ".5", "1e40"):
+        for load in (int_from_text, decimal_from_text):
+            if load is int_from_text or len(text) > 14:
+                with pytest.raises(PySparkException):
+                    spark.createDataFrame([(text,)], "t string").select(load(F.col("t"))).collect()
 
 
 def test_ratio_with_a_large_divisor(spark):
@@ -28,6 +30,16 @@ def test_ratio_with_a_large_divisor(spark):
     assert row.first()[0] == Decimal("0.05000000")
 
 
+@pytest.mark.parametrize(("top", "bottom", "places"), [
+    ("100000000000000000.000001", "3", 8), ("999999999999999999", "7", 2), ("-2.5", "1000", 2), ("5", "-1000", 2), ("1", "999999999999999999", 12), ("0", "5", 4), ("5", "0", 4), ("-12345678901.3456", "0.01", 12),
+])
+def test_ratios_are_rounded_exactly(spark, top, bottom, places):
+    getcontext().prec = 60
+    exact = None if bottom == "0" else (Decimal(top) / Decimal(bottom)).quantize(Decimal(1).scaleb(-places), ROUND_HALF_UP)
+    got = spark.range(1).select(exact_ratio(F.lit(Decimal(top)), F.lit(Decimal(bottom)), places, f"decimal(38,{places})")).first()[0]
+    assert got == exact
+
+
 @pytest.mark.parametrize("how", ["left", "left_anti"])
 def test_rows_without_a_key_are_spread(spark, how):
     left = spark.range(4000).select(F.when(F.col("id") % 4 == 0, F.col("id") % 7).alias("k"), "id")
