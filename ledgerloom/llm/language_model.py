@@ -1,39 +1,41 @@
 """Log-probabilities of texts under an n-gram model, as a weighted backoff automaton.
 
-The states are contexts: no words, one word, or several. An arc reads a word, adds its
-smoothed log-probability and leads to the longest known context that ends in it. A state
-without an arc for a word has a failure arc to the next shorter context, with a weight that
-keeps the probabilities summing to one.
-
-Every n-gram of the training texts has its arc, whatever its count. The arcs and the weights
-of the failure arcs lie in tables, one for each length, and words are looked up there by joins.
-Only the most frequent arcs are also sent to every executor, which saves looking them up and
-keeps them from crowding one task; there can be no more of them than ``KEPT_NGRAMS``.
+The states are contexts: no words, one word, or several. An arc reads a word, adds its smoothed
+log-probability and leads to the longest known context that ends in it. A state without an arc
+for a word has a failure arc to the next shorter context, with a weight that keeps the
+probabilities summing to one. Each text is read once, from left to right.
+
+All n-grams of the training texts count, whatever their number. Texts are handled in chunks. A
+chunk sends its different n-grams, as sorted 64-bit keys, to the tasks that add up the counts
+of a range of keys, and gets the totals back in the same order. From these it builds the part
+of the automaton that its own texts can reach, so no task ever holds the whole model.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from hashlib import md5
-from math import ceil, log10
+from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
-from ledgerloom.llm.storage import stored
-from ledgerloom.operators.skew import BROADCAST_ROWS
+from ledgerloom.llm.storage import open_folder, written
 
 ORDER = 3
-#: The most words that get small numbers, and the most arcs that are sent to every executor.
-KEPT_WORDS = 1_000_000
-KEPT_NGRAMS = 200_000
-#: What absolute discounting takes from each n-gram's count.
-DISCOUNT = 0.75
+#: What a context's shorter context weighs, in occurrences of the context.
+PRIOR = 500.0
+#: A chunk ends with the text that brings it to this many tokens.
+CHUNK_TOKENS = 500_000
+#: Bytes of text whose n-grams one task adds up.
+RANGE_BYTES = 1 << 24
+CACHED_WORDS = 1_000_000
 END = b"\n"
 
 
@@ -42,209 +44,186 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), END]
 
 
-@dataclass
-class Corpus:
-    """Totals of the training tokens: tokens, different tokens, and those seen once and twice."""
-
-    total: int
-    different: int
-    once: int
-    twice: int
-
-    @property
-    def discount(self) -> float:
-        return self.once / (self.once + 2 * self.twice) if self.once and self.twice else 0.5
-
-    def word(self, count: int) -> float:
-        """The model's probability of a word seen ``count`` times; all unseen words share one."""
-        if not self.total:
-            return 1.0
-        return (count - self.discount) / self.total if count else self.discount * self.different / self.total
-
-    def base(self, count: int) -> float:
-        """The add-one probability of a word."""
-        return (count + 1) / (self.total + self.different + 1)
-
-
-class Numbers(dict):
-    """The number of every word. Frequent words are numbered from 1, all others have 63 bits of
-    their hash, below zero; 0 stands for no word."""
+class WordHashes(dict):
+    """64-bit hashes of words, made when first asked for."""
 
     def __missing__(self, word: bytes) -> int:
-        return (int(md5(word).hexdigest()[:16], 16) | 1 << 63) - (1 << 64)
-
-
-def _hashed_number(word: str) -> Column:
-    return F.conv(F.substring(F.md5(word), 1, 16), 16, -10).cast("long").bitwiseOR(F.lit(-(1 << 63)))
-
-
-def _names(length: int) -> list[str]:
-    """The columns of an n-gram, from its first word to its last, w1."""
-    return [f"w{k}" for k in range(length, 0, -1)]
-
-
-def _read(texts: list[str | None], numbers: Numbers, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens in each text, and for every token of all texts, one after another, the numbers
-    of the ``order`` words up to it, 0 where the text had not begun."""
-    read = [tokens(t) for t in texts]
-    sizes = np.array([len(t) for t in read])
-    flat = [t for text in read for t in text]
-    word = np.fromiter(map(numbers.__getitem__, flat), np.int64, len(flat))
-    place = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    ngrams = np.zeros((order, len(flat)), np.int64)
-    for back in range(min(order, len(flat))):
-        ngrams[order - 1 - back, back:] = np.where(place[back:] >= back, word[: len(word) - back], 0)
-    return sizes, ngrams
-
-
-def _mixed(ngrams: np.ndarray) -> np.ndarray:
-    mixed = np.zeros(ngrams.shape[1], np.int64)
-    for word in ngrams:
-        mixed = (mixed ^ word) * np.int64(0x1E3779B97F4A7C15)
-        mixed ^= mixed >> np.int64(29)
-    return mixed
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        found = self[word] = xxh64_intdigest(word)
+        return found
 
 
 @dataclass
-class LanguageModel:
-    """``arcs[k]`` has all n-grams of k words with their count ``n`` and ``share``, the probability
-    of the last word after the others. ``failures[k]`` has all contexts of k words with ``weight``,
-    what is left there for words without an arc. ``base`` are the log10 add-one probabilities of
-    the words numbered from 1. ``frequent`` are the most frequent n-grams of full length, a column
-    each, in the order of their mixed numbers, and ``chance`` their log10 probabilities."""
-
-    corpus: Corpus
-    numbers: Numbers
-    base: np.ndarray
-    arcs: dict[int, DataFrame]
-    failures: dict[int, DataFrame]
-    frequent: np.ndarray
-    chance: np.ndarray
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen: Counter = Counter()
-    put = lambda: pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
+class Grams:
+    """The different n-grams of one length in a chunk: their keys in order, where each first ends, and
+    for every token the n-gram that ends there, -1 if its text had not enough words."""
+
+    keys: np.ndarray
+    first: np.ndarray
+    at: np.ndarray
+
+
+class Chunk:
+    """Some texts, their tokens one after another, and the n-grams of up to ``order`` words."""
+
+    def __init__(self, texts: list[list[bytes]], hashes: WordHashes, order: int):
+        self.sizes = np.array([len(t) for t in texts])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        flat = np.fromiter((hashes[w] for t in texts for w in t), np.uint64, self.sizes.sum())
+        place = np.arange(len(flat)) - np.repeat(self.starts, self.sizes)
+        self.grams, keys = [], flat | np.uint64(1)  # odd keys are single words
+        for k in range(1, order + 1):
+            if k > 1:
+                mixed = (np.roll(keys, 1) * np.uint64(0x9E3779B97F4A7C15)) ^ flat
+                mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+                keys = (mixed ^ (mixed >> np.uint64(29))) & ~np.uint64(1)
+            whole = np.flatnonzero(place >= k - 1)
+            different, first, inverse = np.unique(keys[whole], return_index=True, return_inverse=True)
+            at = np.full(len(flat), -1)
+            at[whole] = inverse
+            self.grams.append(Grams(different, whole[first], at))
+        everything = np.concatenate([g.keys for g in self.grams])
+        self.order = np.argsort(everything, kind="stable")
+        self.keys = everything[self.order]
+
+    def counts(self, learn: list[bool]) -> np.ndarray:
+        """How often each of ``keys`` occurs in the texts to ``learn`` from."""
+        weights = np.repeat(np.array(learn, dtype=float), self.sizes)
+        each = [np.bincount(g.at[g.at >= 0], weights[g.at >= 0], len(g.keys)) for g in self.grams]
+        return np.concatenate(each)[self.order].astype(np.int64)
+
+    def by_length(self, totals: np.ndarray) -> list[np.ndarray]:
+        """Values in the order of ``keys``, as an array for each length of n-gram."""
+        placed = np.empty_like(totals)
+        placed[self.order] = totals
+        return np.split(placed, np.cumsum([len(g.keys) for g in self.grams])[:-1])
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], hashes: WordHashes, order: int, size: int) -> Iterator[tuple[int, list, Chunk]]:
+    """The number of each chunk of a task's rows (part, doc_id, text, learn), its rows and the chunk."""
+    rows, texts, held, number = [], [], 0, 0
     for batch in batches:
-        for text in batch.column(0):
-            seen.update(tokens(text.as_py()))
-            if len(seen) > 500_000:
-                yield put()
-                seen.clear()
-    yield put()
-
-
-def _find_ngrams(shared, order: int):
-    names = _names(order)
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                _, ngrams = _read(batch.slice(at, 1000).column(0).to_pylist(), shared.value, order)
-                yield pa.RecordBatch.from_arrays([pa.array(w) for w in ngrams], names)
-
-    return work
-
-
-def _look_up(left: DataFrame, right: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
-    """Join on the words ``key``. A small right side is broadcast; otherwise Spark splits the
-    partitions that common words make large."""
-    return left.join(F.broadcast(right) if right.count() <= BROADCAST_ROWS else right, key, how)
-
-
-def fit_language_model(texts: DataFrame, order: int = ORDER) -> LanguageModel:
-    """Count the n-grams of up to ``order`` words in ``texts`` (column text), all of them, and
-    give each its smoothed probability."""
-    spark = texts.sparkSession
-    texts = texts.select("text")
-    counts = stored(texts.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    row = counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    corpus = Corpus(*(v or 0 for v in row))
-    least = lambda kept: max(2, ceil(corpus.total / kept))  # at most ``kept`` n-grams can be that frequent
-    common = counts.where(F.col("n") >= least(KEPT_WORDS)).orderBy(F.desc("n"), "word").toPandas()
-    numbers = Numbers({bytes(w): i for i, w in enumerate(common["word"], 1)})
-    kept = pa.table({"w1": pa.array(list(numbers.values()), pa.int64()), "n": pa.array(common["n"], pa.int64())})
-    rare = counts.where(F.col("n") < least(KEPT_WORDS)).groupBy(_hashed_number("word").alias("w1")).agg(F.sum("n").alias("n"))
-    words = rare.union(spark.createDataFrame(kept)) if numbers else rare
-
-    names = _names(order)
-    shared = spark.sparkContext.broadcast(numbers)
-    found = texts.mapInArrow(_find_ngrams(shared, order), ", ".join(f"{w} long" for w in names))
-    # those that begin with 0 are shorter; they count for the lengths below
-    ngrams = {order: stored(found.groupBy(*names).agg(F.count("*").alias("n")), f"ngrams-{order}")}
-    for k in range(order - 1, 1, -1):
-        ngrams[k] = stored(ngrams[k + 1].groupBy(*_names(k)).agg(F.sum("n").alias("n")), f"ngrams-{k}")
-    share = F.when(F.lit(corpus.total > 0), (F.col("n") - corpus.discount) / max(corpus.total, 1)).otherwise(1.0)
-    arcs, failures = {1: stored(words.select("w1", "n", share.alias("share")), "arcs-1")}, {}
-    for k in range(2, order + 1):
-        names = _names(k)
-        own = ngrams[k].where(F.col(names[0]) != 0)
-        after = own.groupBy(*names[:-1]).agg(F.sum("n").alias("total"), (DISCOUNT * F.count("*") / F.sum("n")).alias("weight"))
-        failures[k - 1] = stored(after, f"failures-{k - 1}")
-        lower = arcs[k - 1].select(*names[1:], F.col("share").alias("lower"))
-        both = _look_up(_look_up(own, failures[k - 1], names[:-1]), lower, names[1:])
-        arcs[k] = stored(both.select(*names, "n", ((F.col("n") - DISCOUNT) / F.col("total") + F.col("weight") * F.col("lower")).alias("share")), f"arcs-{k}")
-    # a last word without a small number is looked up anyway, for its count
-    top = arcs[order].where((F.col("n") >= least(KEPT_NGRAMS)) & (F.col("w1") > 0)).toPandas()
-    frequent = top[_names(order)].to_numpy(dtype=np.int64).T
-    place = np.argsort(_mixed(frequent))
-    base = np.array([0.0, *(log10(corpus.base(n)) for n in common["n"].tolist())])
-    return LanguageModel(corpus, numbers, base, arcs, failures, frequent[:, place], np.log10(top["share"].to_numpy(dtype=float)[place]))
-
-
-def language_model_scores(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per row of ``documents``: doc_id, ``n_tokens``, ``n_known`` (tokens seen in training),
-    ``base_score`` (add-one unigrams) and ``score``, both log10 probabilities of the whole text.
-
-    A null text counts as empty and has one token, its end. Repeated rows get equal scores,
-    and other columns are ignored.
+        for part, doc_id, text, learn in zip(*batch.columns, strict=True):
+            texts.append(tokens(text.as_py()))
+            rows.append((doc_id.as_py(), learn.as_py()))
+            held += len(texts[-1])
+            if held >= size:
+                yield (part.as_py() << 24) + number, rows, Chunk(texts, hashes, order)
+                rows, texts, held, number = [], [], 0, number + 1
+    if rows:
+        yield (part.as_py() << 24) + number, rows, Chunk(texts, hashes, order)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed by the bytes of their differences, which are small for sorted ones."""
+    steps = np.diff(values.astype(np.uint64), prepend=np.uint64(0))
+    return ZstdCompressor().compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _add_up(part: pd.DataFrame) -> pd.DataFrame:
+    """Total counts for the keys that each chunk sent, and once the training tokens and different words."""
+    sent = [_unpack(k) for k in part["keys"]]
+    keys, inverse = np.unique(np.concatenate(sent), return_inverse=True)
+    counts = np.concatenate([_unpack(c) for c in part["counts"]]).astype(np.int64)
+    totals = np.bincount(inverse, counts, len(keys)).astype(np.int64)
+    words = totals[(keys & np.uint64(1)) == 1]
+    cuts = np.cumsum([len(k) for k in sent])[:-1]
+    first = np.arange(len(part)) == 0
+    return pd.DataFrame({
+        "chunk": part["chunk"], "range": part["range"], "totals": [_pack(t) for t in np.split(totals[inverse], cuts)],
+        "tokens": np.where(first, words.sum(), 0), "words": np.where(first, (words > 0).sum(), 0),
+    })
+
+
+class Automaton:
+    """The states and arcs that the texts of a chunk can reach, from the training counts of its n-grams."""
+
+    def __init__(self, chunk: Chunk, counts: list[np.ndarray], total: int, different: int):
+        self.words = len(chunk.grams[0].keys)
+        starts = np.cumsum([1, *(len(c) for c in counts)])  # state 0 has no words, the others their n-gram's place
+        word, logs, codes, leads = chunk.grams[0].at, [], [], []
+        weights, fails = [np.zeros(1)], [np.zeros(1, np.int64)]
+        shorter = (counts[0] + 1) / (total + different + 1)
+        for k, (grams, seen) in enumerate(zip(chunk.grams, counts, strict=True)):
+            own = np.arange(len(seen))
+            if k == 0:
+                source, chance, suffix = np.zeros(len(seen), np.int64), shorter, np.zeros(len(seen), np.int64)
+                arcs = own  # any word can be read without context
+            else:
+                before, after = chunk.grams[k - 1].at[grams.first - 1], chunk.grams[k - 1].at[grams.first]
+                source, suffix = starts[k - 1] + before, starts[k - 1] + after
+                chance = (seen + PRIOR * shorter[after]) / (counts[k - 1][before] + PRIOR)
+                arcs = np.flatnonzero(seen > 0)
+            known = suffix if k == len(counts) - 1 else np.where(seen > 0, starts[k] + own, 0)
+            codes.append(source[arcs] * self.words + word[grams.first[arcs]])
+            logs.append(np.log10(chance[arcs]))
+            leads.append(known[arcs])
+            weights.append(np.log10(PRIOR / (seen + PRIOR)))
+            fails.append(suffix)
+            shorter = chance
+        logs = np.concatenate(logs).tolist()
+        self.arcs = dict(zip(np.concatenate(codes).tolist(), zip(logs, np.concatenate(leads).tolist(), strict=True), strict=True))
+        self.weights, self.fails = np.concatenate(weights).tolist(), np.concatenate(fails).tolist()
+
+    def read(self, text: list[int]) -> float:
+        """The log10 probability of the words numbered ``text``."""
+        arcs, words, weights, fails = self.arcs, self.words, self.weights, self.fails
+        state, score = 0, 0.0
+        for word in text:
+            while (arc := arcs.get(state * words + word)) is None:
+                score += weights[state]
+                state = fails[state]
+            score += arc[0]
+            state = arc[1]
+        return score
+
+
+def language_model_scores(documents: DataFrame, learn: Column, order: int = ORDER, chunk_tokens: int = CHUNK_TOKENS, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Per row of ``documents``: doc_id, ``learned`` (whether the model learned from it, as ``learn`` says),
+    ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens`` (all of those), ``base_score``
+    (add-one unigrams) and ``score``, both log10 probabilities of the whole text.
+
+    A null text counts as empty and has one token, its end; a null ``learn`` counts as true. Repeated
+    rows get equal scores and are learned from as often as they occur. Other columns are ignored.
+    ``documents`` is read twice and should be a stored table, so that its rows come in the same order.
     """
-    corpus, order = model.corpus, max(model.arcs)
-    names = _names(order)
-    shared = documents.sparkSession.sparkContext.broadcast((model.numbers, model.base, model.frequent, model.chance))
-    kinds = {"row": "long", "doc_id": "long", "n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"} | dict.fromkeys(names, "long")
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, base, frequent, chance = shared.value
-        keys = _mixed(frequent)
-        types = [pa.int64() if kind == "long" else pa.float64() for kind in kinds.values()]
-        put = lambda size, **given: pa.RecordBatch.from_arrays([pa.array(given[n], t) if n in given else pa.nulls(size, t) for n, t in zip(kinds, types, strict=True)], list(kinds))
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                sizes, ngrams = _read(part.column(2).to_pylist(), numbers, order)
-                word = np.maximum(ngrams[-1], 0)
-                score, found = np.zeros(len(word)), np.zeros(len(word), bool)
-                if len(keys):
-                    place = np.minimum(np.searchsorted(keys, _mixed(ngrams)), len(keys) - 1)
-                    found = (frequent[:, place] == ngrams).all(0)
-                    score[found] = chance[place[found]]
-                sums = lambda values: np.add.reduceat(values, np.cumsum(sizes) - sizes)
-                # a row for each text, then one for each n-gram to look up
-                yield put(len(sizes), row=part.column(0), doc_id=part.column(1), n_tokens=sizes, n_known=sums((word > 0).astype(np.int64)), base_score=sums(base[word]), score=sums(score))
-                owner = np.repeat(part.column(0).to_numpy(), sizes)[~found]
-                yield put(len(owner), row=owner, **dict(zip(names, ngrams[:, ~found], strict=True)))
-
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    read = stored(rows.mapInArrow(work, ", ".join(f"{name} {kind}" for name, kind in kinds.items())), "read")
-    whole = read.where("n_tokens is not null").drop(*names)
-
-    rare = _look_up(read.where("w1 < 0").select("row", "w1"), model.arcs[1].where("w1 < 0").select("w1", "n"), ["w1"], "left")
-    base = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(corpus.total + corpus.different + 1)))
-    more = [rare.select("row", F.when(F.col("n") > 0, 1).otherwise(0).cast("long").alias("n_known"), base.alias("base_score"), F.lit(0.0).alias("score"))]
-    asked = read.where("w1 is not null").select("row", *names, F.lit(0.0).alias("score"), F.lit(1).cast("long").alias("times"))
-    for k in range(order, 0, -1):
-        names = _names(k)
-        met = _look_up(asked, model.arcs[k].select(*names, "share"), names, "left")
-        share = F.col("share") if k > 1 else F.coalesce("share", F.lit(corpus.word(0)))
-        # n-grams with an arc are summed up for each text, the others go on to the next shorter context
-        left = [F.when(share.isNull(), F.col(w)).alias(w) for w in names]
-        met = met.select("row", *left, (F.col("score") + F.coalesce(F.log10(share) * F.col("times"), F.lit(0.0))).alias("score"), "times")
-        met = stored(met.groupBy("row", *names).agg(F.sum("score").alias("score"), F.sum("times").alias("times")), f"met-{k}")
-        more.append(met.where("w1 is null").select("row", F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("base_score"), "score"))
-        if k > 1:
-            failed = _look_up(met.where("w1 is not null"), model.failures[k - 1].select(*names[:-1], "weight"), names[:-1], "left")
-            asked = failed.select("row", *names[1:], (F.col("score") + F.coalesce(F.log10("weight") * F.col("times"), F.lit(0.0))).alias("score"), "times")
-    parts = ["n_known", "base_score", "score"]
-    sums = reduce(DataFrame.union, more).groupBy("row").agg(*(F.sum(p).alias(f"more_{p}") for p in parts))
-    return whole.join(sums, "row", "left").select("doc_id", "n_tokens", *((F.col(p) + F.coalesce(f"more_{p}", F.lit(0))).alias(p) for p in parts))
+    spark = documents.sparkSession
+    rows = documents.select(F.spark_partition_id().cast("long").alias("part"), F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learn, F.lit(True)).alias("learn"))
+    ranges = max(1, ceil((documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / range_bytes))
+    edges = np.array([(i << 64) // ranges for i in range(1, ranges)], dtype=np.uint64)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, texts, chunk in _chunks(batches, WordHashes(), order, chunk_tokens):
+            cuts = np.searchsorted(chunk.keys, edges)
+            keys, counts = np.split(chunk.keys, cuts), np.split(chunk.counts([learned for _, learned in texts]), cuts)
+            yield pa.RecordBatch.from_arrays([
+                pa.array([number] * ranges), pa.array(range(ranges)), pa.array(map(_pack, keys), pa.binary()), pa.array(map(_pack, counts), pa.binary()),
+            ], ["chunk", "range", "keys", "counts"])
+
+    sent = rows.mapInArrow(send, "chunk long, range long, keys binary, counts binary")
+    added = sent.groupBy("range").applyInPandas(_add_up, "chunk long, range long, totals binary, tokens long, words long")
+    totals = written(added.repartition("chunk"), "totals", by=("chunk",))
+    schema = "range long, totals binary, tokens long, words long, chunk long"
+    total, different = (v or 0 for v in spark.read.schema(schema).parquet(totals).agg(F.sum("tokens"), F.sum("words")).first())
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = open_folder(totals)
+        for number, texts, chunk in _chunks(batches, WordHashes(), order, chunk_tokens):
+            back = pq.read_table(f"{root}/chunk={number}", columns=["range", "totals"], filesystem=system, partitioning=None).sort_by("range")
+            counts = chunk.by_length(np.concatenate([_unpack(t.as_py()) for t in back["totals"]]).astype(np.int64))
+            automaton = Automaton(chunk, counts, total, different)
+            word = chunk.grams[0].at
+            seen = counts[0][word]
+            base = np.add.reduceat(np.log10((seen + 1) / (total + different + 1)), chunk.starts)
+            scores = [automaton.read(word[a : a + n].tolist()) for a, n in zip(chunk.starts, chunk.sizes, strict=True)]
+            ids, learned = zip(*texts, strict=True)
+            columns = [pa.array(ids, pa.int64()), pa.array(learned), pa.array(chunk.sizes), pa.array(np.add.reduceat((seen > 0).astype(np.int64), chunk.starts)), pa.array([total] * len(ids), pa.int64()), pa.array(base), pa.array(scores)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return rows.mapInArrow(score, "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

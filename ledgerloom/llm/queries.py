@@ -50,11 +50,9 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log-probability of each document under a model of the documents whose crc32 of doc_id
     modulo 7 is not 2, next to that of plain word counts."""
-    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    model = language_model.fit_language_model(documents.where(~held_out))
-    scores = language_model.language_model_scores(documents, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.corpus.total).cast("long").alias("train_tokens"), "base_score", "score")
+    learn = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
+    scores = language_model.language_model_scores(_table(spark, tables_dir, "documents"), learn)
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def find_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

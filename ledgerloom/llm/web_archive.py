@@ -12,7 +12,6 @@ task that is run again writes new files, and only files named in finished result
 
 from __future__ import annotations
 
-import re
 import zlib
 from base64 import b32encode
 from bisect import bisect_left
@@ -26,11 +25,10 @@ from urllib.parse import quote, unquote, urlsplit
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.storage import stored
+from ledgerloom.llm.storage import open_folder, stored
 from ledgerloom.operators.skew import skew_join
 from ledgerloom.sources.store import shared_folder
 
@@ -120,12 +118,6 @@ def parse_record(data: bytes) -> dict:
     }
 
 
-@lru_cache(maxsize=4)
-def open_folder(folder: str) -> tuple[FileSystem, str]:
-    """The file system of ``folder``, and the folder's path there."""
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "/", folder)))
-
-
 class Appender:
     """Files of one task in ``folder``; a new one starts once the last has ``most`` bytes."""
 
