@@ -7,12 +7,12 @@ linked documents form groups.
 The search is a generalised pigeonhole: the bits are cut into partitions, each partition i
 gets a threshold t_i with sum(t_i) = max_distance - partitions + 1, and two fingerprints
 within the distance must agree up to t_i bits in at least one partition. Correlated bits go
-into the same partition, and dynamic programming picks the thresholds that promise the
-fewest candidates. Fingerprints that meet another one in a partition are then verified
-exactly, through the points halfway between them: two fingerprints are within distance d
-just when some 64-bit point is within ceil(d/2) of one and floor(d/2) of the other. Few
-fingerprints lie that close to one point, so even groups of many thousand near copies are
-linked in linear time, without making pairs.
+into the same partition, and dynamic programming picks the thresholds for which the fewest
+rows are shuffled. Where just two fingerprints meet, as chance meetings mostly do, they are
+compared at once. Where more meet, they are verified exactly, through the points halfway
+between them: two fingerprints are within distance d just when some 64-bit point is within
+ceil(d/2) of one and floor(d/2) of the other. Few fingerprints lie that close to one point, so
+even groups of many thousand near copies are linked in linear time, without making pairs.
 """
 
 from __future__ import annotations
@@ -90,38 +90,52 @@ def group_bits(sample: np.ndarray, partitions: int) -> list[list[int]]:
     return groups
 
 
+def crowded_share(met: np.ndarray, probes: int) -> float:
+    """The share of fingerprints that meet two others or more in one of ``probes`` probes, if each
+    meets ``met`` in a probe on average."""
+    return float(np.minimum(1, probes * (1 - np.exp(-met) * (1 + met))).mean())
+
+
 def plan_search(sample: np.ndarray, total: int, max_distance: int) -> list[tuple[int, int]]:
     """The partitions to probe as (bit mask, threshold), estimated from a sample of ``total``
-    distinct fingerprints. A threshold t costs the signatures made for it plus the expected
-    number of fingerprints met; -1 leaves the partition out at no cost."""
+    distinct fingerprints. A threshold is priced by the rows that it makes Spark shuffle: its
+    probes, and the points of the fingerprints that need exact verification, which are those that
+    meet several others. Those within the distance don't count, as they are verified under any
+    plan. -1 leaves the partition out at no cost."""
     points = ball_size(max_distance)
+    blocks = range(0, len(sample), 512)
+    close = np.concatenate([(np.bitwise_count(sample[at : at + 512, None] ^ sample[None, :]) <= max_distance).sum(axis=1) for at in blocks] or [np.zeros(0)])
     best: tuple[float, list[tuple[int, int]]] | None = None
     for partitions in range(1, max_distance + 3):
         masks = [sum(1 << b for b in g) for g in group_bits(sample, partitions)]
         costs = []
         for mask in masks:
-            own = sample & np.uint64(mask)
-            met = np.zeros(max_distance + 1)
-            for at in range(0, len(own), 512):
+            own, width = sample & np.uint64(mask), mask.bit_count()
+            near = np.zeros((max_distance + 1, len(own)))
+            for at in blocks:
                 apart = np.bitwise_count(own[at : at + 512, None] ^ own[None, :])
-                met += [(apart <= t).sum() for t in range(max_distance + 1)]
-            near = (met - len(own)) / max(1, len(own) * (len(own) - 1))
-            width = mask.bit_count()
-            random = np.cumsum([comb(width, t) for t in range(max_distance + 1)]) / 2.0**width
-            costs.append([0.0, *(comb(width, t) + min(points, points * total * max(near[t], random[t])) for t in range(max_distance + 1))])
-        # cheapest[s]: the least cost and thresholds of the partitions so far, where sum(t + 1) = s
-        cheapest: dict[int, tuple[float, list[int]]] = {0: (0.0, [])}
+                near[:, at : at + 512] = [(apart <= t).sum(axis=1) - close[at : at + 512] for t in range(max_distance + 1)]
+            cost = [(0.0, 0.0)]
+            for t in range(max_distance + 1):
+                probes = comb(width, t)
+                chance = total / 2.0 ** (width - t)
+                met = np.maximum(near[t] * total / max(1, len(own)) / probes, chance) if len(own) else np.array([chance])
+                cost.append((probes, crowded_share(met, probes)))
+            costs.append(cost)
+        # cheapest[s]: probes, crowded share and thresholds of the partitions so far, where sum(t + 1) = s
+        price = lambda option: option[0] + points * min(1.0, option[1])  # a fingerprint is verified once
+        cheapest: dict[int, tuple[float, float, list[int]]] = {0: (0.0, 0.0, [])}
         for cost in costs:
-            step: dict[int, tuple[float, list[int]]] = {}
-            for have, (spent, chosen) in cheapest.items():
-                for more, price in enumerate(cost):
-                    option = (spent + price, [*chosen, more - 1])
-                    if have + more <= max_distance + 1 and (have + more not in step or option < step[have + more]):
+            step: dict[int, tuple[float, float, list[int]]] = {}
+            for have, (rows, crowded, chosen) in cheapest.items():
+                for more, (probes, share) in enumerate(cost):
+                    option = (rows + probes, crowded + share, [*chosen, more - 1])
+                    if have + more <= max_distance + 1 and (have + more not in step or price(option) < price(step[have + more])):
                         step[have + more] = option
             cheapest = step
-        price, thresholds = cheapest[max_distance + 1]
-        if best is None or price < best[0]:
-            best = price, [(m, t) for m, t in zip(masks, thresholds, strict=True) if t >= 0]
+        found = cheapest[max_distance + 1]
+        if best is None or price(found) < best[0]:
+            best = price(found), [(m, t) for m, t in zip(masks, found[2], strict=True) if t >= 0]
     return best[1]
 
 
@@ -146,12 +160,13 @@ def close_fingerprints(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
         places = [b for b in range(BITS) if mask >> b & 1]
         kept = [_signed(mask) & ~flip for flip in _flips(places, threshold)]
         probes += kept
-    met = distinct.select("bits", F.explode(F.array(*[F.struct(F.lit(m).alias("mask"), F.col("bits").bitwiseAND(F.lit(m)).alias("part")) for m in probes])).alias("probe")).select("bits", "probe.*")
-    # where just two values meet, as chance meetings mostly do, they are compared at once
-    apart = F.bit_count(F.min("bits").bitwiseXOR(F.max("bits")))
-    shared = met.groupBy("mask", "part").agg(F.count("*").alias("n"), apart.alias("apart"))
-    shared = shared.where((F.col("n") > 2) | (F.col("n") == 2) & (F.col("apart") <= max_distance)).select("mask", "part")
-    candidates = met.join(shared, ["mask", "part"], "left_semi").select("bits").distinct()
+    probe = F.explode(F.array(*[F.struct(F.lit(m).alias("mask"), F.col("bits").bitwiseAND(F.lit(m)).alias("part")) for m in probes]))
+    met = distinct.select("bits", probe.alias("probe"))
+    groups = met.groupBy("probe").agg(F.count("*").alias("n"), F.max("bits").alias("a"), F.min("bits").alias("b"))
+    apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
+    groups = stored(groups.where((F.col("n") > 2) | (F.col("n") == 2) & (apart <= max_distance)), "meetings")
+    pairs = groups.where("n = 2").select("a", "b")
+    candidates = skew_join(met, groups.where("n > 2").select("probe"), "probe", "left_semi").select("bits").distinct()
 
     flips = [(f, r) for r in range((max_distance + 1) // 2 + 1) for f in _flips(list(range(BITS)), r)]
     ball = F.array(*[F.struct(F.lit(f).alias("flip"), F.lit(r).alias("away")) for f, r in flips])
@@ -162,6 +177,7 @@ def close_fingerprints(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
         gathered.select(centre.alias("c"), F.explode("near").alias("o"))
         .where((F.col("c.bits") != F.col("o.bits")) & (F.col("c.away") + F.col("o.away") <= max_distance))
         .select(F.greatest("c.bits", "o.bits").alias("a"), F.least("c.bits", "o.bits").alias("b"))
+        .union(pairs)
         .distinct()
     )
 

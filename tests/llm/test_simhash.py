@@ -1,11 +1,12 @@
 import random
+from math import comb
 
 import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
 from ledgerloom.llm.components import connected_components
-from ledgerloom.llm.simhash import close_fingerprints, near_duplicate_groups, plan_search, simhash
+from ledgerloom.llm.simhash import close_fingerprints, crowded_share, near_duplicate_groups, plan_search, simhash
 from tests.llm.rows import ODD_TEXTS, documents, sentences
 
 
@@ -64,6 +65,18 @@ def test_thresholds_follow_the_pigeonhole_rule():
             assert sum(t + 1 for _, t in chosen) == distance + 1
 
 
+@pytest.mark.parametrize("total", [10**5, 10**7, 10**8])
+def test_few_chance_meetings_need_verification(total):
+    """Also among very many fingerprints, and with a third of them close to each other."""
+    draw = np.random.default_rng(1)
+    sample = draw.integers(0, 1 << 63, 3000, dtype=np.uint64)
+    sample[:1000] = sample[0] ^ (np.uint64(1) << draw.integers(0, 63, 1000, dtype=np.uint64))
+    chosen = plan_search(sample, total, 2)
+    meetings = [(comb(mask.bit_count(), t), total / 2 ** (mask.bit_count() - t)) for mask, t in chosen]
+    assert sum(crowded_share(np.array([met]), n) for n, met in meetings) < 0.15
+    assert sum(n for n, _ in meetings) < 40
+
+
 def test_components_of_a_long_path(spark):
     links = [(i, i + 1) for i in range(0, 300)] + [(500, 400), (7, 7)]
     found = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
