@@ -2,32 +2,41 @@
 
 Each stage takes (spark, docs, tables_dir), works on all documents that the stage before it
 kept, and returns what stays with the columns of documents; the last returns the packing.
+``docs`` is read several times, so it should be a stored table. Null and empty texts are documents
+like any other, texts may have any length, and repeated rows are judged row by row. An empty
+table gives an empty one. Columns whose names begin with ``_stage_`` are reserved.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import contamination, packing, simhash, toxicity
 from ledgerloom.llm.exact_duplicates import exact_duplicates
-from ledgerloom.llm.storage import stored
+from ledgerloom.llm.storage import discard, stored, written
 from ledgerloom.operators.skew import skew_join
 
-ROW = "_row"
+ROW = "_stage_row"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose toxicity score reaches the threshold."""
     net = toxicity.fit_toxicity(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    scored = toxicity.toxicity_scores(docs, net, "_toxicity")
-    return scored.where(F.col("_toxicity") < toxicity.THRESHOLD).drop("_toxicity")
+    scored = toxicity.toxicity_scores(docs, net, "_stage_toxicity")
+    return scored.where(F.col("_stage_toxicity") < toxicity.THRESHOLD).drop("_stage_toxicity")
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row, as a doc_id may be missing or stand in several rows.
-    They are stored, so that a row has the same number wherever it is read."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    """``docs`` with a number for each row, as a doc_id may be missing or stand in several rows. A table
+    read from Parquet files gives a row the same number each time; any other is stored first."""
+    numbered = docs.withColumn(ROW, F.monotonically_increasing_id())
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        return stored(numbered, "numbered")
+    return numbered
 
 
 def _by_row(docs: DataFrame) -> DataFrame:
@@ -84,8 +93,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``tables_dir``, each result stored before the next."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    """Apply all stages to the documents of ``tables_dir``. Each result is stored before the next stage,
+    and deleted once that one's result is stored."""
+    docs, before = spark.read.parquet(f"{tables_dir}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        result = stage(spark, docs, tables_dir)
+        path = written(result, name.replace(" ", "-"))
+        docs = spark.read.schema(result.schema).parquet(path)
+        if before:
+            discard(spark, before)
+        before = path
     return docs
