@@ -32,7 +32,7 @@ ORDER = 3
 #: What a context's shorter context weighs, in occurrences of the context.
 PRIOR = 500.0
 #: A chunk ends with the text that brings it to this many tokens.
-CHUNK_TOKENS = 500_000
+CHUNK_TOKENS = 250_000
 #: Bytes of text whose n-grams one task adds up.
 RANGE_BYTES = 1 << 24
 CACHED_WORDS = 1_000_000
@@ -116,21 +116,28 @@ def _chunks(batches: Iterator[pa.RecordBatch], hashes: WordHashes, order: int, s
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Whole numbers, compressed by the bytes of their differences, which are small for sorted ones."""
-    steps = np.diff(values.astype(np.uint64), prepend=np.uint64(0))
-    return ZstdCompressor().compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes())
+    """64-bit numbers, compressed with their first bytes together, then their second bytes and so on."""
+    return ZstdCompressor().compress(values.view(np.uint8).reshape(-1, 8).T.tobytes())
 
 
-def _unpack(data: bytes) -> np.ndarray:
-    steps = np.frombuffer(ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1).T
-    return np.cumsum(np.ascontiguousarray(steps).view(np.uint64).ravel(), dtype=np.uint64)
+def _unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
+    planes = np.frombuffer(ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _pack_sorted(keys: np.ndarray) -> bytes:
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data, np.uint64), dtype=np.uint64)
 
 
 def _add_up(part: pd.DataFrame) -> pd.DataFrame:
     """Total counts for the keys that each chunk sent, and once the training tokens and different words."""
-    sent = [_unpack(k) for k in part["keys"]]
+    sent = [_unpack_sorted(k) for k in part["keys"]]
     keys, inverse = np.unique(np.concatenate(sent), return_inverse=True)
-    counts = np.concatenate([_unpack(c) for c in part["counts"]]).astype(np.int64)
+    counts = np.concatenate([_unpack(c) for c in part["counts"]])
     totals = np.bincount(inverse, counts, len(keys)).astype(np.int64)
     words = totals[(keys & np.uint64(1)) == 1]
     cuts = np.cumsum([len(k) for k in sent])[:-1]
@@ -142,45 +149,43 @@ def _add_up(part: pd.DataFrame) -> pd.DataFrame:
 
 
 class Automaton:
-    """The states and arcs that the texts of a chunk can reach, from the training counts of its n-grams."""
+    """The states and arcs that the texts of a chunk can reach, from the training counts of its n-grams.
+
+    State 0 has no words; the others, like the arcs, are numbered by their n-gram. ``arcs[k]`` has for
+    each token the arc that reads it after k words, -1 if there is none.
+    """
 
     def __init__(self, chunk: Chunk, counts: list[np.ndarray], total: int, different: int):
-        self.words = len(chunk.grams[0].keys)
-        starts = np.cumsum([1, *(len(c) for c in counts)])  # state 0 has no words, the others their n-gram's place
-        word, logs, codes, leads = chunk.grams[0].at, [], [], []
-        weights, fails = [np.zeros(1)], [np.zeros(1, np.int64)]
-        shorter = (counts[0] + 1) / (total + different + 1)
+        starts = np.cumsum([1, *(len(c) for c in counts)])
+        self.arcs, logs, leads, weights, fails, depths = [], [np.zeros(1)], [np.zeros(1, np.int64)], [np.zeros(1)], [np.zeros(1, np.int64)], [np.zeros(1, np.int64)]
         for k, (grams, seen) in enumerate(zip(chunk.grams, counts, strict=True)):
             own = np.arange(len(seen))
             if k == 0:
-                source, chance, suffix = np.zeros(len(seen), np.int64), shorter, np.zeros(len(seen), np.int64)
-                arcs = own  # any word can be read without context
+                chance, suffix = (seen + 1) / (total + different + 1), np.zeros(len(seen), np.int64)
             else:
                 before, after = chunk.grams[k - 1].at[grams.first - 1], chunk.grams[k - 1].at[grams.first]
-                source, suffix = starts[k - 1] + before, starts[k - 1] + after
-                chance = (seen + PRIOR * shorter[after]) / (counts[k - 1][before] + PRIOR)
-                arcs = np.flatnonzero(seen > 0)
-            known = suffix if k == len(counts) - 1 else np.where(seen > 0, starts[k] + own, 0)
-            codes.append(source[arcs] * self.words + word[grams.first[arcs]])
-            logs.append(np.log10(chance[arcs]))
-            leads.append(known[arcs])
+                suffix = starts[k - 1] + after
+                chance = (seen + PRIOR * chance[after]) / (counts[k - 1][before] + PRIOR)
+            # without context any word can be read; an unknown one leads back to state 0
+            known = (grams.at >= 0) & ((seen[grams.at] > 0) | (k == 0)) if len(seen) else grams.at >= 0
+            self.arcs.append(np.where(known, starts[k] + grams.at, -1))
+            logs.append(np.log10(chance))
+            leads.append(suffix if k == len(counts) - 1 else np.where(seen > 0, starts[k] + own, 0))
             weights.append(np.log10(PRIOR / (seen + PRIOR)))
             fails.append(suffix)
-            shorter = chance
-        logs = np.concatenate(logs).tolist()
-        self.arcs = dict(zip(np.concatenate(codes).tolist(), zip(logs, np.concatenate(leads).tolist(), strict=True), strict=True))
-        self.weights, self.fails = np.concatenate(weights).tolist(), np.concatenate(fails).tolist()
-
-    def read(self, text: list[int]) -> float:
-        """The log10 probability of the words numbered ``text``."""
-        arcs, words, weights, fails = self.arcs, self.words, self.weights, self.fails
+            depths.append(np.full(len(seen), k + 1))
+        self.logs, self.leads, self.weights, self.fails, self.depths = (np.concatenate(c).tolist() for c in (logs, leads, weights, fails, depths))
+
+    def read(self, start: int, length: int) -> float:
+        """The log10 probability of the text whose tokens begin at ``start``."""
+        logs, leads, weights, fails, depths = self.logs, self.leads, self.weights, self.fails, self.depths
         state, score = 0, 0.0
-        for word in text:
-            while (arc := arcs.get(state * words + word)) is None:
+        for arcs in zip(*(a[start : start + length].tolist() for a in self.arcs), strict=True):
+            while (arc := arcs[depths[state]]) < 0:
                 score += weights[state]
                 state = fails[state]
-            score += arc[0]
-            state = arc[1]
+            score += logs[arc]
+            state = leads[arc]
         return score
 
 
@@ -203,7 +208,7 @@ def language_model_scores(documents: DataFrame, learn: Column, order: int = ORDE
             cuts = np.searchsorted(chunk.keys, edges)
             keys, counts = np.split(chunk.keys, cuts), np.split(chunk.counts([learned for _, learned in texts]), cuts)
             yield pa.RecordBatch.from_arrays([
-                pa.array([number] * ranges), pa.array(range(ranges)), pa.array(map(_pack, keys), pa.binary()), pa.array(map(_pack, counts), pa.binary()),
+                pa.array([number] * ranges), pa.array(range(ranges)), pa.array(map(_pack_sorted, keys), pa.binary()), pa.array(map(_pack, counts), pa.binary()),
             ], ["chunk", "range", "keys", "counts"])
 
     sent = rows.mapInArrow(send, "chunk long, range long, keys binary, counts binary")
@@ -216,12 +221,12 @@ def language_model_scores(documents: DataFrame, learn: Column, order: int = ORDE
         system, root = open_folder(totals)
         for number, texts, chunk in _chunks(batches, WordHashes(), order, chunk_tokens):
             back = pq.read_table(f"{root}/chunk={number}", columns=["range", "totals"], filesystem=system, partitioning=None).sort_by("range")
-            counts = chunk.by_length(np.concatenate([_unpack(t.as_py()) for t in back["totals"]]).astype(np.int64))
+            counts = chunk.by_length(np.concatenate([_unpack(t.as_py()) for t in back["totals"]]))
             automaton = Automaton(chunk, counts, total, different)
             word = chunk.grams[0].at
             seen = counts[0][word]
             base = np.add.reduceat(np.log10((seen + 1) / (total + different + 1)), chunk.starts)
-            scores = [automaton.read(word[a : a + n].tolist()) for a, n in zip(chunk.starts, chunk.sizes, strict=True)]
+            scores = [automaton.read(start, length) for start, length in zip(chunk.starts, chunk.sizes, strict=True)]
             ids, learned = zip(*texts, strict=True)
             columns = [pa.array(ids, pa.int64()), pa.array(learned), pa.array(chunk.sizes), pa.array(np.add.reduceat((seen > 0).astype(np.int64), chunk.starts)), pa.array([total] * len(ids), pa.int64()), pa.array(base), pa.array(scores)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
