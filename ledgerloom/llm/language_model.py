@@ -6,7 +6,7 @@ for a word has a failure arc to the next shorter context, with a weight that kee
 probabilities summing to one. Each text is read once, from left to right.
 
 All n-grams of the training texts count, whatever their number. Texts are handled in chunks. A
-chunk sends its different n-grams, as sorted 64-bit keys, to the tasks that add up the counts
+chunk sends its different n-grams, as sorted keys of up to 64 bits, to the tasks that add up the counts
 of a range of keys, and gets the totals back in the same order. From these it builds the part
 of the automaton that its own texts can reach, so no task ever holds the whole model.
 """
@@ -35,6 +35,9 @@ PRIOR = 500.0
 CHUNK_TOKENS = 250_000
 #: Bytes of text whose n-grams one task adds up.
 RANGE_BYTES = 1 << 24
+#: Keys have so many bits more than it takes to number the bytes of all texts. An n-gram then shares
+#: its key with another one in fewer than one of ten million cases.
+SPARE_BITS = 24
 CACHED_WORDS = 1_000_000
 END = b"\n"
 
@@ -65,19 +68,22 @@ class Grams:
 
 
 class Chunk:
-    """Some texts, their tokens one after another, and the n-grams of up to ``order`` words."""
+    """Some texts, their tokens one after another, and the n-grams of up to ``order`` words, with keys of
+    ``bits`` bits."""
 
-    def __init__(self, texts: list[list[bytes]], hashes: WordHashes, order: int):
+    def __init__(self, texts: list[list[bytes]], hashes: WordHashes, order: int, bits: int = 64):
         self.sizes = np.array([len(t) for t in texts])
         self.starts = np.cumsum(self.sizes) - self.sizes
         flat = np.fromiter((hashes[w] for t in texts for w in t), np.uint64, self.sizes.sum())
         place = np.arange(len(flat)) - np.repeat(self.starts, self.sizes)
-        self.grams, keys = [], flat | np.uint64(1)  # odd keys are single words
+        self.grams, mixed, cut = [], flat, np.uint64(64 - bits)
+        keys = (flat >> cut) | np.uint64(1)  # odd keys are single words
         for k in range(1, order + 1):
             if k > 1:
-                mixed = (np.roll(keys, 1) * np.uint64(0x9E3779B97F4A7C15)) ^ flat
+                mixed = (np.roll(mixed, 1) * np.uint64(0x9E3779B97F4A7C15)) ^ flat
                 mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-                keys = (mixed ^ (mixed >> np.uint64(29))) & ~np.uint64(1)
+                mixed ^= mixed >> np.uint64(29)
+                keys = (mixed >> cut) & ~np.uint64(1)
             whole = np.flatnonzero(place >= k - 1)
             different, first, inverse = np.unique(keys[whole], return_index=True, return_inverse=True)
             at = np.full(len(flat), -1)
@@ -100,7 +106,7 @@ class Chunk:
         return np.split(placed, np.cumsum([len(g.keys) for g in self.grams])[:-1])
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], hashes: WordHashes, order: int, size: int) -> Iterator[tuple[int, list, Chunk]]:
+def _chunks(batches: Iterator[pa.RecordBatch], hashes: WordHashes, order: int, bits: int, size: int) -> Iterator[tuple[int, list, Chunk]]:
     """The number of each chunk of a task's rows (part, doc_id, text, learn), its rows and the chunk."""
     rows, texts, held, number = [], [], 0, 0
     for batch in batches:
@@ -109,10 +115,10 @@ def _chunks(batches: Iterator[pa.RecordBatch], hashes: WordHashes, order: int, s
             rows.append((doc_id.as_py(), learn.as_py()))
             held += len(texts[-1])
             if held >= size:
-                yield (part.as_py() << 24) + number, rows, Chunk(texts, hashes, order)
+                yield (part.as_py() << 24) + number, rows, Chunk(texts, hashes, order, bits)
                 rows, texts, held, number = [], [], 0, number + 1
     if rows:
-        yield (part.as_py() << 24) + number, rows, Chunk(texts, hashes, order)
+        yield (part.as_py() << 24) + number, rows, Chunk(texts, hashes, order, bits)
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -200,11 +206,13 @@ def language_model_scores(documents: DataFrame, learn: Column, order: int = ORDE
     """
     spark = documents.sparkSession
     rows = documents.select(F.spark_partition_id().cast("long").alias("part"), F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learn, F.lit(True)).alias("learn"))
-    ranges = max(1, ceil((documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / range_bytes))
-    edges = np.array([(i << 64) // ranges for i in range(1, ranges)], dtype=np.uint64)
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = max(1, ceil(size / range_bytes))
+    bits = min(64, size.bit_length() + SPARE_BITS)
+    edges = np.array([(i << bits) // ranges for i in range(1, ranges)], dtype=np.uint64)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, texts, chunk in _chunks(batches, WordHashes(), order, chunk_tokens):
+        for number, texts, chunk in _chunks(batches, WordHashes(), order, bits, chunk_tokens):
             cuts = np.searchsorted(chunk.keys, edges)
             keys, counts = np.split(chunk.keys, cuts), np.split(chunk.counts([learned for _, learned in texts]), cuts)
             yield pa.RecordBatch.from_arrays([
@@ -219,7 +227,7 @@ def language_model_scores(documents: DataFrame, learn: Column, order: int = ORDE
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_folder(totals)
-        for number, texts, chunk in _chunks(batches, WordHashes(), order, chunk_tokens):
+        for number, texts, chunk in _chunks(batches, WordHashes(), order, bits, chunk_tokens):
             back = pq.read_table(f"{root}/chunk={number}", columns=["range", "totals"], filesystem=system, partitioning=None).sort_by("range")
             counts = chunk.by_length(np.concatenate([_unpack(t.as_py()) for t in back["totals"]]))
             automaton = Automaton(chunk, counts, total, different)
