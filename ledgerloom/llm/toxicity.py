@@ -26,7 +26,9 @@ TRIGRAMS = 1 << 15
 #: Labelled texts that the network is fitted on, at most; half of them toxic if there are so many.
 TRAINING_TEXTS = 4000
 #: Training texts that a word must occur in to get an embedding of its own.
-WORD_TEXTS = 8
+WORD_TEXTS = 3
+#: Texts that are read in training at least, over all passes; small sets are read more often.
+LEAST_READ = 3600
 CACHED_WORDS = 200_000
 THRESHOLD = 0.7
 
@@ -100,10 +102,15 @@ class Network:
 def new_network(vocabulary: dict[str, int], seed: int = 0) -> Network:
     draw = np.random.default_rng(seed)
     normal = lambda *shape, scale=0.3: (draw.standard_normal(shape) * scale).astype(np.float32)
-    weights = {"trigrams": normal(TRIGRAMS, INPUT, scale=0.5), "words": np.zeros((len(vocabulary) + 1, INPUT), np.float32)}
+    weights = {"trigrams": normal(TRIGRAMS, INPUT, scale=0.1), "words": np.zeros((len(vocabulary) + 1, INPUT), np.float32)}
     for side in ("forward", "backward"):
         weights |= {f"{side}_in": normal(INPUT, 3 * HIDDEN), f"{side}_gates": normal(HIDDEN, 2 * HIDDEN), f"{side}_fresh": normal(HIDDEN, HIDDEN), f"{side}_bias": np.zeros(3 * HIDDEN, np.float32)}
-    return Network(weights | {"attention": normal(2 * HIDDEN), "out": normal(2 * HIDDEN), "out_bias": np.zeros(1, np.float32)}, vocabulary)
+    weights |= {"attention": normal(2 * HIDDEN), "out": normal(2 * HIDDEN), "out_bias": np.zeros(1, np.float32)}
+    # the first input of a word is the evidence for toxicity: it raises the first unit of each layer, and that the score
+    for unit, side in ((0, "forward"), (HIDDEN, "backward")):
+        weights[f"{side}_in"][0] = 0
+        weights[f"{side}_in"][0, 2 * HIDDEN] = weights["attention"][unit] = weights["out"][unit] = 1
+    return Network(weights, vocabulary)
 
 
 def gradients(net: Network, vectors: np.ndarray, mask: np.ndarray, labels: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
@@ -146,16 +153,25 @@ def windows(count: int) -> np.ndarray:
     return np.arange(0, max(1, count - WINDOW + STEP), STEP)
 
 
-def train(texts: list[str], labels: list[int], passes: int = 4, batch: int = 64, rate: float = 0.01, seed: int = 0) -> Network:
+def train(texts: list[str], labels: list[int], passes: int | None = None, batch: int = 64, rate: float = 0.01, seed: int = 0) -> Network:
     """Fit a network to labelled texts. Each step scores all windows of some texts and learns
-    from the highest one of each, as one toxic window makes a text toxic."""
+    from the highest one of each, as one toxic window makes a text toxic. The embedding of a word
+    begins with how much more often than others the texts with that word are toxic, so that a few
+    hundred labels are enough. Without ``passes``, there are four, or more for a small set."""
+    passes = passes or max(4, -(-LEAST_READ // len(texts)))
     read = [split_words(t) or [""] for t in texts]
-    seen: dict[str, int] = {}
-    for text in read:
-        for word in set(text):
-            seen[word] = seen.get(word, 0) + 1
-    net = new_network({w: i for i, w in enumerate(sorted(w for w, n in seen.items() if n >= WORD_TEXTS), 1)}, seed)
     labels = np.array(labels, np.float32)
+    seen: dict[str, list[float]] = {}  # texts with the word, and the toxic ones of them
+    for text, label in zip(read, labels, strict=True):
+        for word in set(text):
+            counts = seen.setdefault(word, [0, 0])
+            counts[0] += 1
+            counts[1] += label
+    known = sorted(w for w, n in seen.items() if n[0] >= WORD_TEXTS)
+    net = new_network({w: i for i, w in enumerate(known, 1)}, seed)
+    if known:
+        found, toxic = np.array([seen[w] for w in known]).T
+        net.weights["words"][1:, 0] = np.log((toxic + 1) / (found * labels.mean() + 1))
     draw = np.random.default_rng(seed)
     means = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in net.weights.items()}
     step = 0

@@ -64,3 +64,29 @@ def test_long_texts_are_learned_to_their_end(spark):
     table = documents(spark, [f"{sentences(i, 1000)} {'gnarf' if i % 2 else 'w1'}" for i in range(60)])
     labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int")
     assert "gnarf" in toxicity.fit_toxicity(table, labels).vocabulary
+
+
+def test_few_labels_are_enough():
+    """The bad words are made up. A thirtieth of the words differ from text to text."""
+    bad = ["gnarf", "blorp", "snerk", "frumb"]
+    text = lambda i: f"{sentences(i, 40 + i % 90)} {bad[i // 8 % 4] if i % 8 == 0 else 'w1'} {sentences(-i, 60)}"
+    net = toxicity.train([text(i) for i in range(280)], [int(i % 8 == 0) for i in range(280)])
+    scores = toxicity.Scorer(net).score([text(i) for i in range(1000, 1400)])
+    toxic = np.arange(1000, 1400) % 8 == 0
+    assert (scores[toxic] > 0.7).mean() > 0.9 and (scores[~toxic] > 0.7).mean() < 0.02
+
+
+def test_batched_scores_equal_a_loop_over_windows():
+    texts = [*(t or "" for t in ODD_TEXTS), *(sentences(i, 7 * i) for i in range(20))]
+    net = toxicity.new_network({"w1": 1, "w2": 2})
+    net.weights["words"] += np.arange(3, dtype=np.float32)[:, None] / 3
+
+    def plain(text):
+        words, best = text.lower().split() or [""], 0.0
+        for start in range(0, max(1, len(words) - toxicity.WINDOW + toxicity.STEP), toxicity.STEP):
+            part = words[start : start + toxicity.WINDOW]
+            logit = net.logits(np.stack([net.embed([w]) for w in part]), np.ones((len(part), 1), np.float32))[0]
+            best = max(best, 1 / (1 + np.exp(-float(logit))))
+        return best
+
+    assert toxicity.Scorer(net).score(texts) == pytest.approx([plain(t) for t in texts], abs=1e-5)
