@@ -1,7 +1,7 @@
 """Chat records of any known layout as one training text with a loss mask.
 
-The nested field paths of a record, hashed, are its schema fingerprint. The fingerprint
-selects a declarative mapping that says where the turns are, so prompt, instruction and
+The nested paths of the fields that hold a record's turns, hashed, are its schema fingerprint;
+ids, sources and other fields beside them do not matter. The fingerprint selects a declarative mapping that says where the turns are, so prompt, instruction and
 message layouts all become the same canonical turns. A template then marks each turn, and
 control strings inside texts are escaped so that the turns can be read back exactly.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
 
 import pyarrow as pa
@@ -26,9 +26,9 @@ LAYOUTS = (
     {"each": "messages", "turn": ("role", "content")},
     {"each": "messages", "turn": ("role", "text")},
     {"each": "conversations", "turn": ("from", "value")},
-    {"turns": (("user", "prompt"), ("assistant", "completion"))},
+    {"turns": (("system", "system"), ("user", "prompt"), ("assistant", "completion")), "optional": ("system",)},
     {"turns": (("system", "system"), ("user", "prompt"), ("assistant", "response")), "optional": ("system",)},
-    {"turns": (("user", "question"), ("assistant", "answer"))},
+    {"turns": (("system", "system"), ("user", "question"), ("assistant", "answer")), "optional": ("system",)},
     {"turns": (("system", "system"), ("user", "instruction"), ("user", "input"), ("assistant", "output")), "optional": ("system", "input"), "join": "\n\n"},
 )
 #: Role names of other layouts and the canonical ones.
@@ -48,6 +48,21 @@ def fingerprint(paths: set[str]) -> str:
     return sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]
 
 
+#: Paths that hold turns: those of each list of turns, and the fields of flat records.
+LISTS = {name: {f"{name}[]"} | {f"{name}[].{field}" for x in LAYOUTS if x.get("each") == name for field in x["turn"]} for name in ("messages", "conversations")}
+FLAT = {name for x in LAYOUTS for _, name in x.get("turns", ())}
+
+
+def turn_paths(record: dict) -> set[str]:
+    """The paths of ``record`` that hold its turns. A list of turns goes before flat fields, which often
+    repeat its first turn."""
+    paths = field_paths(record)
+    for name, known in LISTS.items():
+        if f"{name}[]" in paths:
+            return paths & known
+    return paths & FLAT
+
+
 def _mappings() -> dict[str, dict]:
     """Every layout under the fingerprints of its possible sets of fields."""
     found = {}
@@ -68,15 +83,25 @@ def _mappings() -> dict[str, dict]:
 MAPPINGS = _mappings()
 
 
+def _are_texts(fields: dict, names: Iterable[str]) -> bool:
+    return all(isinstance(fields.get(name), str | None) for name in names)
+
+
 def canonical_turns(record: dict) -> list[tuple[str, str]] | None:
-    """The turns (role, text) of a record, or None if its layout is unknown. Null texts count
-    as empty; neighbouring parts of one role in an instruction record are one turn."""
-    layout = MAPPINGS.get(fingerprint(field_paths(record)))
+    """The turns (role, text) of a record, or None if its layout is unknown or a role or text is
+    not a string. Null and missing texts count as empty; neighbouring parts of one role in an
+    instruction record are one turn."""
+    layout = MAPPINGS.get(fingerprint(turn_paths(record)))
     if layout is None:
         return None
     if "each" in layout:
+        items = record[layout["each"]]
+        if not all(isinstance(t, dict) and _are_texts(t, layout["turn"]) for t in items):
+            return None
         role, text = layout["turn"]
-        return [(ROLES.get(t[role], t[role]) or "", t[text] or "") for t in record[layout["each"]]]
+        return [(ROLES.get(t.get(role), t.get(role)) or "", t.get(text) or "") for t in items]
+    if not _are_texts(record, [name for _, name in layout["turns"]]):
+        return None
     turns: list[tuple[str, str]] = []
     for role, name in layout["turns"]:
         if name in record and (record[name] or name not in layout.get("optional", ())):
@@ -127,7 +152,7 @@ def format_chats(records: DataFrame, id_column: str = "id", record_column: str =
     ``loss_spans``.
 
     A record of unknown layout, a null one and text that is not a JSON object have a null
-    ``formatted``; the fingerprint tells which mapping is missing. A record without turns
+    ``formatted``; the fingerprint, then over all its fields, tells which mapping is missing. A record without turns
     gives an empty text. Other columns are ignored.
     """
     span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
@@ -143,7 +168,7 @@ def format_chats(records: DataFrame, id_column: str = "id", record_column: str =
                 known = isinstance(record, dict)
                 turns = canonical_turns(record) if known else None
                 text, spans = format_turns(turns) if turns is not None else (None, None)
-                prints.append(fingerprint(field_paths(record)) if known else None)
+                prints.append(fingerprint(turn_paths(record) if turns is not None else field_paths(record)) if known else None)
                 texts.append(text)
                 masks.append(spans and [{"start": s, "end": e} for s, e in spans])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.string()), pa.array(texts, pa.string()), pa.array(masks, pa.list_(span))], ["id", "fingerprint", "formatted", "loss_spans"])
@@ -163,7 +188,8 @@ def conversation_records(turns: DataFrame) -> DataFrame:
 
 def formatted_digests(chats: DataFrame) -> DataFrame:
     """Digests of formatted conversations, read back from the formatted text alone and its loss
-    spans: conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars."""
+    spans: conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars. All but the id
+    are null where there is no formatted text."""
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
     kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
     digest = lambda text: sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
@@ -172,6 +198,9 @@ def formatted_digests(chats: DataFrame) -> DataFrame:
         for batch in batches:
             out = []
             for conv_id, text, spans in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if text is None:
+                    out.append((conv_id, *[None] * 5))
+                    continue
                 turns = read_turns(text)
                 loss = "".join(unescape(text[s["start"] : s["end"]]) for s in spans or [])
                 out.append((conv_id, len(turns), digest("".join(f"{r}\n{t}\n" for r, t in turns)), len(loss), digest(loss), len(text)))

@@ -6,7 +6,8 @@ Each item is stood for by its smallest shingle hashes, as many as its size class
 item of n shingles may miss (1 - containment) * n of them, so one more sample than the largest
 such number in the class makes it certain that a document which contains the item has one of
 the samples. A document is only compared with classes small enough for it. Documents
-that share a sample are then compared shingle by shingle.
+that share a sample are then compared shingle by shingle. Items of fewer words than a shingle
+are looked up as exact phrases.
 """
 
 from __future__ import annotations
@@ -52,13 +53,25 @@ def item_samples(items: DataFrame, size: int = SHINGLE_WORDS, containment: float
     )
 
 
+def short_items_inside(documents: DataFrame, items: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame | None:
+    """Documents that hold an item of fewer than ``size`` words as a phrase: doc_id, item_id. None if
+    there is no such item, so that no document is read for them."""
+    phrases = items.select("item_id", words(F.col("text")).alias("words")).where(F.size("words").between(1, size - 1))
+    lengths = sorted(r[0] for r in phrases.select(F.size("words")).distinct().collect())  # less than ``size`` of them
+    if not lengths:
+        return None
+    runs = lambda w: F.array_distinct(F.concat(*[_windows(w, n, lambda a, i, n=n: F.array_join(F.slice(a, i + 1, F.lit(n)), " ")) for n in lengths]))
+    inside = documents.select("doc_id", F.explode(runs(words(F.col("text")))).alias("phrase"))
+    wanted = phrases.select("item_id", F.array_join("words", " ").alias("phrase")).distinct()
+    return skew_join(inside, wanted, "phrase").select("doc_id", "item_id")
+
+
 def contaminated(documents: DataFrame, items: DataFrame, size: int = SHINGLE_WORDS, containment: float = CONTAINMENT) -> DataFrame:
     """Per document and benchmark item that it contains: doc_id, item_id, ``n_shingles`` (the
     item's distinct shingles) and ``containment`` (the share of them in the document).
 
-    Null and empty texts have no shingles and take no part. A text of fewer than ``size``
-    words is one shingle, so a shorter item is found only in documents with the same words
-    and no others. Repeated rows of either table are reported once; rows without an id are
+    Null and empty texts have no shingles and take no part. An item of fewer than ``size`` words
+    is one shingle, which a document contains if it has these words one after another. Repeated rows of either table are reported once; rows without an id are
     left out, and other columns are ignored.
     """
     items = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text")).where("item_id is not null")
@@ -77,4 +90,8 @@ def contaminated(documents: DataFrame, items: DataFrame, size: int = SHINGLE_WOR
     found = pairs.join(texts, "doc_id").select(
         "doc_id", "item_id", F.size("wanted").cast("long").alias("n_shingles"), (F.size(F.array_intersect("wanted", "inside")) / F.size("wanted")).alias("containment")
     )
-    return found.where(F.col("containment") >= containment - 1e-9).groupBy("doc_id", "item_id").agg(F.max("n_shingles").alias("n_shingles"), F.max("containment").alias("containment"))
+    found = found.where(F.col("containment") >= containment - 1e-9)
+    short = short_items_inside(documents, items, size)
+    if short is not None:
+        found = found.union(short.select("doc_id", "item_id", F.lit(1).cast("long"), F.lit(1.0)))
+    return found.groupBy("doc_id", "item_id").agg(F.max("n_shingles").alias("n_shingles"), F.max("containment").alias("containment"))

@@ -30,7 +30,17 @@ _DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])*")
 _DIALLED = re.compile(r"\+[0-9][ ().0-9-]+")
 _LINK = re.compile(r"[^\s\"'<>]+")
 _PERSONAL_LINK = re.compile(r"//[^/?#]*@|/~\w|/(?:user|users|u|profile|member|people|in)/[^/?#]")
-_ACCOUNT = re.compile(r"(?: ?(?:number|no\.?|nr\.?|#))?[ :#=]{1,3}([A-Z]{0,2}[0-9](?:[ -]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
+#: Countries with international account numbers, and how long these are there.
+IBAN_LENGTHS = {
+    w[:2]: int(w[2:])
+    for w in (
+        "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DK18 DO28 EE20 EG29 ES24 FI18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 "
+        "KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 MC27 MD24 ME22 MK19 MR27 MT31 MU30 NL18 NO15 PK24 PL28 PS29 PT25 QA29 RO24 RS22 SA24 SE24 SI19 SK24 SM27 TN24 TR26 UA29 VA22 VG24 XK20"
+    ).split()
+}
+_CUE_END = re.compile(r"(?: ?(?:number|no\.?|nr\.?|#))?[ :#=]{1,3}")
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:[ -]?[A-Za-z0-9]){11,30}")
+_LOCAL_ACCOUNT = re.compile(r"[0-9](?:[ -]?[0-9]){5,17}(?![ -]?[0-9]|[A-Za-z])")
 
 
 @lru_cache(maxsize=1)
@@ -47,6 +57,21 @@ def _luhn(digits: str) -> bool:
     return (odd + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])) % 10 == 0
 
 
+def _account_end(text: str, start: int) -> int | None:
+    """Where the account number at ``start`` ends. An international one has its country's length and a
+    right checksum; any other has 6 to 18 digits, not all equal."""
+    if run := _IBAN.match(text, start):
+        left, end = IBAN_LENGTHS.get(run.group()[:2], 0), start
+        while left and end < run.end():
+            left -= text[end].isalnum()
+            end += 1
+        number = re.sub("[ -]", "", text[start:end])
+        whole = not left and number.isupper() and not text[end : end + 1].isalnum()
+        return end if whole and int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1 else None
+    run = _LOCAL_ACCOUNT.match(text, start)
+    return run.end() if run and len(set(run.group()) - {" ", "-"}) > 1 else None
+
+
 def find_personal_data(text: str) -> list[tuple[int, int, int]]:
     """Spans (start, end, index of the kind in ``KINDS``) in code points, end exclusive,
     sorted by start and kind. Spans of one kind never overlap."""
@@ -88,8 +113,8 @@ def find_personal_data(text: str) -> list[tuple[int, int, int]]:
                 link = text[start:link_from].rstrip(".,;:!?)")
                 if _PERSONAL_LINK.search(link):
                     spans.append((start, start + len(link), 4))
-        elif (number := _ACCOUNT.match(text, last + 1)) and sum(c.isdigit() for c in number[1]) >= 6:
-            spans.append((*number.span(1), 5))
+        elif (cue_end := _CUE_END.match(text, last + 1)) and (end := _account_end(text, cue_end.end())):
+            spans.append((cue_end.end(), end, 5))
     return sorted(set(spans), key=lambda s: (s[0], s[2], s[1]))
 
 

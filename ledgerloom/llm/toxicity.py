@@ -27,6 +27,8 @@ TRIGRAMS = 1 << 15
 TRAINING_TEXTS = 4000
 #: Training texts that a word must occur in to get an embedding of its own.
 WORD_TEXTS = 3
+#: Toxic texts added to both sides when those with a word are held against the number expected.
+PRIOR = 6
 #: Texts that are read in training at least, over all passes; small sets are read more often.
 LEAST_READ = 3600
 CACHED_WORDS = 200_000
@@ -171,7 +173,7 @@ def train(texts: list[str], labels: list[int], passes: int | None = None, batch:
     net = new_network({w: i for i, w in enumerate(known, 1)}, seed)
     if known:
         found, toxic = np.array([seen[w] for w in known]).T
-        net.weights["words"][1:, 0] = np.log((toxic + 1) / (found * labels.mean() + 1))
+        net.weights["words"][1:, 0] = np.log((toxic + PRIOR) / (found * labels.mean() + PRIOR))
     draw = np.random.default_rng(seed)
     means = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in net.weights.items()}
     step = 0

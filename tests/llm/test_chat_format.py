@@ -32,12 +32,28 @@ def test_layouts_become_the_same_turns():
     assert canonical_turns({"messages": []}) == [] and canonical_turns({"other": 1}) is None
 
 
+def test_fields_beside_the_turns_do_not_matter():
+    wanted = [("user", "q"), ("assistant", "a")]
+    messages = [{"role": "user", "content": "q", "name": "n"}, {"role": "assistant", "content": "a", "tool_calls": [{"id": 1}]}]
+    for record in (
+        {"id": 7, "conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": "a", "weight": 1}]},
+        {"messages": messages, "source": {"url": "u"}}, {"prompt": "q", "prompt_id": "7", "messages": messages}, {"question": "q", "answer": "a", "tags": ["t"]},
+    ):
+        assert canonical_turns(record) == wanted
+    assert canonical_turns({"system": "s", "prompt": "q", "completion": "a"}) == [("system", "s"), *wanted]
+    assert canonical_turns({"messages": [{"role": "user", "content": "q"}, {"role": "assistant"}]}) == [("user", "q"), ("assistant", "")]
+    for record in ({"messages": ["q"]}, {"messages": [{"role": "user", "content": [{"type": "image"}]}]}, {"prompt": 1, "completion": "a"}, {"messages": [{"role": ["x"], "content": "q"}, {"role": "user", "content": "q"}]}):
+        assert canonical_turns(record) is None
+
+
 def test_odd_records(spark):
     records = [None, "", "no json", "[1]", "{}", '{"messages": []}', '{"prompt": null, "completion": null}', json.dumps({"prompt": "x" * 200_000, "completion": "é"})]
     table = spark.createDataFrame(list(enumerate(records)), "id long, record string")
     rows = {r["id"]: r["formatted"] for r in format_chats(table).collect()}
     assert [rows[i] is None for i in range(8)] == [True] * 5 + [False] * 3
     assert format_chats(table.limit(0)).count() == 0
+    digests = {r["conv_id"]: r["n_turns"] for r in formatted_digests(format_chats(table).withColumnRenamed("id", "conv_id")).collect()}
+    assert [digests[i] for i in range(8)] == [None] * 5 + [0, 2, 2]
 
 
 def test_digests_of_conversation_rows(spark):

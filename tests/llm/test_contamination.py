@@ -29,3 +29,10 @@ def test_empty_tables(spark):
     assert contaminated(documents(spark, []), items).count() == 0
     assert contaminated(documents(spark, ["a b c d e f"] * 2, [1, None]), items).count() == 1
     assert contaminated(documents(spark, ["a"]), items.limit(0)).count() == 0
+
+
+def test_short_items_are_found_as_phrases(spark):
+    items = spark.createDataFrame([(1, "One"), (2, "b, c"), (3, "c d e f"), (4, "a b c d e f"), (5, "x"), (6, "")], "item_id long, text string")
+    texts = ["a b c d e f g", "zero one two three four five", "c b", "b c", "ones", None]
+    found = {(r["doc_id"], r["item_id"], r["n_shingles"], r["containment"]) for r in contaminated(documents(spark, texts), items).collect()}
+    assert found == {(0, 2, 1, 1.0), (0, 3, 1, 1.0), (0, 4, 2, 1.0), (1, 1, 1, 1.0), (3, 2, 1, 1.0)}

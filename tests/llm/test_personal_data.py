@@ -47,10 +47,20 @@ def test_long_runs_take_linear_time():
 
 
 def test_links_and_accounts():
-    text = "see https://example.com/user/jo. Account number: DE00 1234 5678 9012 ok"
+    text = "see https://example.com/user/jo. Account number: DE89 3704 0044 0532 0130 00 ok"
     assert mask_personal_data(text) == "see [link]. Account number: [account] ok"
 
 
+def test_accounts_are_validated_and_end_in_time():
+    """The international numbers are the published specimens."""
+    for number in ("DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947", "12-345-678", "123456"):
+        for after in ("", " BIC COBADEFFXXX", ", 12", "\n1"):
+            text = f"IBAN {number}{after}"
+            assert [text[s:e] for s, e, k in find_personal_data(text) if k == 5] == [number]
+    for number in ("DE88370400440532013000", "DE00000000000000000000", "DE8937040044053201300", "DE893704004405320130001", "ZZ89370400440532013000", "12345", "0000000", "1234567x", "1" + "23" * 9):
+        assert not [s for s in find_personal_data(f"IBAN {number}") if s[2] == 5]
+
+
 def test_report_over_odd_rows(spark):
     texts = [*ODD_TEXTS, "é a@b.co é", "é a@b.co é"]
     rows = {r["doc_id"]: r for r in personal_data_report(documents(spark, texts)).collect()}
