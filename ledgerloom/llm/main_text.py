@@ -2,13 +2,14 @@
 
 A page is cut into a flat list of blocks at block-level tags. Each block is described by its
 word count and link density, those of the blocks before and after it, and the page region
-around it. A small decision tree, trained here on the hand-labelled blocks below, tells main
+around it. A small decision tree, trained here on the hand-labelled pages below, tells main
 text from the rest.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -29,17 +30,22 @@ ARTICLE_TAGS = frozenset("article main".split())
 ARTICLE_WORDS = frozenset("article content post entry story main body".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)", re.S)
+_ATTRIBUTES = re.compile(r"((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _END = {tag: re.compile(rf"</{tag}\b[^>]*>", re.I) for tag in HIDDEN}
 
 
 def text_blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
     """The blocks of a page in order: text, words, words inside links, whether the region
-    is marked as aside, and whether it is marked as an article."""
+    is marked as aside, and whether it is marked as an article.
+
+    Each part of the page is read once. After a tag with an unclosed quote, tags end at the next
+    bracket, quoted or not; one without any bracket after it is text."""
     blocks, parts, linked, in_link = [], [], 0, False
     open_tags: list[tuple[str, bool, bool]] = []  # tag, aside, article: as they hold inside it
-    at, end = 0, len(html)
+    n_open = Counter()
+    at, end, quotes_close = 0, len(html), True
 
     def add(text: str) -> None:
         nonlocal linked
@@ -64,9 +70,16 @@ def text_blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
         if not mark:
             break
         at = mark.end()
-        closing, tag, attributes = mark[1], (mark[2] or "").lower(), mark[3]
+        closing, tag = mark[1], (mark[2] or "").lower()
         if not tag:
             continue
+        rest = _ATTRIBUTES.match(html, at) if quotes_close else None
+        quotes_close = rest is not None
+        stop = rest.end() - 1 if rest else html.find(">", at)
+        if stop < 0:
+            add(html[mark.start() :])
+            break
+        attributes, at = html[at:stop], stop + 1
         if tag in _END and not closing:
             if tag != "head" and not attributes.endswith("/"):
                 stop = _END[tag].search(html, at)
@@ -80,13 +93,15 @@ def text_blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
             continue
         close()
         if closing:
-            for i in range(len(open_tags) - 1, -1, -1):
-                if open_tags[i][0] == tag:
-                    del open_tags[i:]
+            while n_open[tag]:
+                last = open_tags.pop()[0]
+                n_open[last] -= 1
+                if last == tag:
                     break
         elif tag not in VOID:
             if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and open_tags and open_tags[-1][0] == tag:
                 open_tags.pop()  # their end tags may be left out
+                n_open[tag] -= 1
             names = {w for m in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", m.lower())} if attributes else set()
             aside, article = open_tags[-1][1:] if open_tags else (False, False)
             if tag in ARTICLE_TAGS or names & ARTICLE_WORDS and not names & ASIDE_WORDS:
@@ -94,6 +109,7 @@ def text_blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
             if tag in ASIDE_TAGS or names & ASIDE_WORDS and tag not in ("body", "html"):
                 aside = True
             open_tags.append((tag, aside, article))
+            n_open[tag] += 1
     close()
     return blocks
 
@@ -111,30 +127,22 @@ def block_features(blocks: list[tuple[str, int, int, bool, bool]]) -> np.ndarray
     return np.hstack([marks, np.full((len(own), 1), float(marks[:, 1].any())), own, np.vstack([edge, own[:-1]]), np.vstack([own[1:], edge])])
 
 
-#: Hand-labelled blocks, made up for training: the values of FEATURES, then 1 for main text.
-LABELLED = (
-    # menus, headers and footers with marked regions
-    (1, 0, 1, 1.0, 1, 0.0, 0, 1.0, 1, 0), (1, 0, 1, 1.0, 1, 1.0, 1, 1.0, 1, 0), (1, 0, 0, 1.0, 2, 1.0, 1, 0.0, 12, 0),
-    (1, 0, 1, 0.0, 9, 0.0, 60, 0.0, 0, 0), (1, 0, 0, 0.0, 30, 0.0, 80, 0.0, 0, 0), (1, 0, 1, 0.1, 45, 0.0, 50, 0.0, 5, 0),
-    # adverts, notices, forms and comments, some inside the article element
-    (1, 0, 1, 0.0, 8, 1.0, 1, 0.0, 9, 0), (1, 1, 1, 0.0, 25, 0.0, 70, 0.0, 60, 0), (1, 1, 1, 0.0, 3, 0.0, 90, 0.0, 20, 0),
-    (1, 1, 1, 0.0, 60, 0.0, 40, 0.0, 40, 0), (1, 1, 1, 0.5, 12, 0.0, 30, 0.0, 30, 0), (1, 0, 0, 0.0, 120, 0.0, 100, 0.0, 8, 0),
-    # headings and paragraphs of articles, long and short, some with links
-    (0, 1, 1, 0.0, 8, 0.0, 8, 0.0, 70, 1), (0, 1, 1, 0.0, 70, 0.0, 8, 0.0, 45, 1), (0, 1, 1, 0.0, 1, 0.0, 60, 0.0, 3, 1),
-    (0, 1, 1, 0.0, 2, 0.0, 0, 0.0, 0, 1), (0, 1, 1, 0.2, 40, 0.0, 50, 0.0, 9, 1), (0, 1, 1, 0.0, 5, 1.0, 1, 0.0, 1, 1),
-    (0, 1, 1, 1.0, 3, 0.0, 40, 0.0, 40, 1), (0, 1, 1, 0.0, 150, 0.0, 120, 0.0, 30, 1), (0, 1, 1, 0.0, 1, 0.0, 1, 0.0, 12, 1),
-    (0, 1, 1, 0.3, 7, 0.0, 20, 0.0, 2, 1), (0, 1, 1, 0.5, 4, 0.0, 90, 0.1, 4, 1), (0, 1, 1, 0.3, 30, 1.0, 2, 0.0, 0, 1), (0, 1, 1, 1.0, 6, 0.2, 30, 1.0, 6, 1),
-    # text outside the article element of a page that has one
-    (0, 0, 1, 0.0, 6, 1.0, 1, 0.0, 8, 0), (0, 0, 1, 0.0, 30, 0.0, 80, 0.0, 0, 0), (0, 0, 1, 0.3, 50, 1.0, 3, 0.0, 5, 0), (0, 0, 1, 1.0, 1, 1.0, 1, 1.0, 1, 0),
-    (0, 0, 1, 0.0, 9, 1.0, 2, 0.0, 70, 0), (0, 0, 1, 0.0, 25, 0.0, 60, 0.0, 40, 0), (0, 0, 1, 0.0, 3, 0.0, 90, 0.0, 30, 0), (0, 0, 1, 0.1, 70, 0.0, 12, 0.0, 20, 0), (0, 0, 1, 0.0, 14, 0.0, 0, 0.0, 10, 0),
-    # pages without marked regions: running text against lists of links
-    (0, 0, 0, 0.0, 60, 0.0, 10, 0.0, 50, 1), (0, 0, 0, 0.1, 35, 1.0, 2, 0.0, 40, 1), (0, 0, 0, 0.0, 12, 0.0, 40, 0.0, 50, 1),
-    (0, 0, 0, 0.0, 7, 1.0, 2, 0.0, 60, 1), (0, 0, 0, 0.0, 3, 0.0, 50, 0.0, 30, 1), (0, 0, 0, 0.0, 4, 0.0, 0, 0.0, 0, 1), (0, 0, 0, 0.2, 90, 0.0, 0, 0.0, 0, 1),
-    (0, 0, 0, 1.0, 1, 1.0, 1, 1.0, 1, 0), (0, 0, 0, 1.0, 2, 0.0, 0, 1.0, 2, 0), (0, 0, 0, 0.8, 4, 1.0, 3, 0.0, 50, 0), (0, 0, 0, 1.0, 6, 0.0, 60, 1.0, 5, 0), (0, 0, 0, 0.7, 15, 0.0, 50, 0.0, 0, 0),
+#: Hand-labelled pages without marked regions, made up for training: the blocks in page order, each
+#: with its words, those of them in links, and 1 for main text. Here the neighbours tell what a short
+#: block is: headings stand beside running text; site names, labels and copyright lines beside links.
+LABELLED_PAGES = (
+    ((2, 0, 0), (1, 1, 0), (2, 2, 0), (1, 1, 0), (6, 0, 1), (60, 0, 1), (45, 3, 1), (5, 0, 1), (70, 0, 1), (2, 0, 0), (3, 3, 0), (4, 4, 0), (5, 0, 0)),
+    ((1, 1, 0), (3, 3, 0), (2, 2, 0), (35, 0, 1), (16, 2, 1), (20, 0, 1), (18, 0, 1), (1, 1, 0), (2, 2, 0), (1, 1, 0)),
+    ((3, 0, 0), (2, 2, 0), (1, 1, 0), (3, 0, 1), (25, 0, 1), (2, 0, 1), (90, 5, 1), (12, 0, 1), (2, 2, 0), (1, 1, 0), (7, 0, 0)),
+    ((4, 4, 0), (1, 0, 0), (5, 5, 0), (6, 6, 0), (9, 0, 1), (120, 20, 1), (11, 0, 1), (30, 0, 1), (1, 0, 0), (8, 7, 0), (9, 9, 0), (3, 0, 0), (2, 2, 0)),
+    ((8, 0, 1), (80, 0, 1), (4, 0, 1), (55, 4, 1), (40, 0, 1), (10, 0, 1)),
+    ((5, 0, 0), (1, 1, 0), (1, 1, 0), (22, 0, 1), (1, 1, 0), (2, 2, 0), (4, 0, 0)),
+    ((2, 0, 0), (15, 12, 0), (2, 0, 1), (33, 0, 1), (3, 0, 1), (28, 0, 1), (3, 0, 0), (10, 8, 0), (6, 0, 0)),
+    ((4, 0, 1),), ((2, 0, 1), (3, 0, 1), (2, 0, 1), (5, 0, 1), (1, 0, 1)), ((2, 2, 0), (3, 3, 0)), ((200, 10, 1),), ((3, 3, 0),),
 )
 
 
-def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 6):
+def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 9):
     """A binary decision tree by Gini impurity: a label, or (feature, threshold, low, high)."""
     if depth == 0 or len(set(labels)) == 1:
         return int(labels.mean() >= 0.5)
@@ -154,8 +162,16 @@ def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 6):
 
 @lru_cache(maxsize=1)
 def block_tree():
-    """The tree trained on ``LABELLED``."""
-    table = np.array(LABELLED, dtype=float)
+    """The tree trained on ``LABELLED_PAGES``, and on the same blocks in marked regions: there, all
+    of an article is main text but what is marked as aside, and nothing outside it is."""
+    rows = []
+    for page in LABELLED_PAGES:
+        plain = block_features([("", words, linked, False, False) for words, linked, _ in page])
+        rows.append(np.column_stack([plain, [label for *_, label in page]]))
+        for aside, article, page_has_article in ((0, 1, 1), (0, 0, 1), (1, 0, 0), (1, 0, 1), (1, 1, 1)):
+            marks = np.tile([aside, article, page_has_article], (len(page), 1))
+            rows.append(np.column_stack([marks, plain[:, 3:], np.full(len(page), article and not aside)]))
+    table = np.vstack(rows).astype(float)
     return grow_tree(table[:, :-1], table[:, -1])
 
 

@@ -1,6 +1,8 @@
 """The pages are made up for the tests."""
 
-from ledgerloom.llm.main_text import extract_main_text, main_text
+from time import process_time
+
+from ledgerloom.llm.main_text import FEATURES, block_tree, extract_main_text, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body class="home">
 <header><h2>Site name</h2></header><nav><ul><li><a href="/a">A</a></li><li><a href="/b">B</a></li></ul></nav><!-- ad <p>no</p> -->
@@ -31,3 +33,28 @@ def test_odd_pages(spark):
     assert rows[0]["text"] == rows[1]["text"] == rows[7]["text"] == "" and rows[4]["text"] == "plain text"
     assert rows[5]["n_chars"] == 4 * 20_000 - 1 and rows[9]["n_chars"] == len(TEXT)
     assert extract_main_text(table.limit(0)).count() == 0
+
+
+def test_neighbours_tell_short_blocks_apart():
+    """No tag or class names a region here."""
+    sentence = "This sentence belongs to the story and has a good number of plain words in it."
+    menu = "".join(f"<div><a href=/{i}>Page {i}</a></div>" for i in range(4))
+    page = f"<body><div>Site name</div>{menu}<div>A short heading</div><div>{sentence * 3}</div><div>Next part</div><div>{sentence * 2}</div><div>See also</div>{menu}<div>All rights with us</div></body>"
+    assert main_text(page) == f"A short heading\n{sentence * 3}\nNext part\n{sentence * 2}"
+
+
+def test_the_tree_asks_for_words_and_both_neighbours():
+    asked = lambda tree: {FEATURES[tree[0]]} | asked(tree[2]) | asked(tree[3]) if isinstance(tree, tuple) else set()
+    assert {"words", "link_density"} <= asked(block_tree()) and len(asked(block_tree()) & {"density_before", "words_before", "density_after", "words_after"}) >= 2
+
+
+def test_unclosed_brackets_and_quotes():
+    assert main_text("<article><p title=\"it's\">a > b</p><p title='x>y'>c</p></article>") == "a > b\nc"
+    assert main_text("<article><p title=it's>a b</p><p>c d</p></article>") == "a b\nc d"
+
+
+def test_broken_pages_take_linear_time():
+    begun = process_time()
+    for piece in ("<a href=x ", "<p ", "<p '", '<p "> ', "<div></p>", "<", "<!", "</", "<script ", "<div><b>x"):
+        assert main_text(piece * (1_000_000 // len(piece))) is not None
+    assert process_time() - begun < 60
