@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.dedupe import keep_one_per_key
-from ledgerloom.operators.skew import keep_matching_keys
 
 C = F.col
 
@@ -16,23 +15,19 @@ def delivery_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     'changed', and for the latter the names of the columns that differ, in table order.
 
     Values compare exactly, and NULL equals NULL only. The deliveries must have the same columns;
-    rows that repeat a key count once. A first pass compares 128-bit digests of whole rows. Only
-    rows that differ there are read again and compared column by column.
+    rows that repeat a key count once. Each delivery is read once, and the two meet in one join.
     """
     values = [c for c in old.columns if c != key]
-    # the positions of NULLs tell them from any text
-    whole = F.concat_ws("\x1f", *[F.concat(F.length(C(c).cast("string")).cast("string"), F.lit(":"), C(c).cast("string")) for c in values])
-    nulls = F.concat(*[C(c).isNull().cast("int").cast("string") for c in values])
-    digest = F.md5(F.concat(nulls, whole))
-    old, new = keep_one_per_key(old, [key]), keep_one_per_key(new.select(*old.columns), [key])
-    none = F.lit(None).cast("string")
-    digests = old.select(key, digest.alias("old"), none.alias("new")).union(new.select(key, none, digest))
-    found = digests.groupBy(key).agg(F.max("old").alias("old"), F.max("new").alias("new")).where(~C("old").eqNullSafe(C("new")))
-
-    one_sided = found.where(C("old").isNull() | C("new").isNull())
-    one_sided = one_sided.select(key, F.when(C("old").isNull(), "added").otherwise("removed").alias("change"), none.alias("changed_columns"))
-    both = found.where(C("old").isNotNull() & C("new").isNotNull()).select(key)
-    before, after = (keep_matching_keys(side, both, key).alias(name) for side, name in ((old, "before"), (new, "after")))
+    before, after = (
+        keep_one_per_key(side, [key]).withColumn("present", F.lit(True)).alias(name)
+        for side, name in ((old, "before"), (new.select(*old.columns), "after"))
+    )
     differing = F.concat_ws(",", *[F.when(~C(f"before.{c}").eqNullSafe(C(f"after.{c}")), F.lit(c)) for c in values])
-    changed = before.join(after, key).select(key, F.lit("changed").alias("change"), differing.alias("changed_columns"))
-    return one_sided.union(changed.where(C("changed_columns") != ""))
+    change = F.when(C("before.present").isNull(), "added").when(C("after.present").isNull(), "removed").otherwise("changed")
+    was, is_now = C(f"before.{key}"), C(f"after.{key}")
+    keyed = before.where(was.isNotNull()).join(after.where(is_now.isNotNull()), was == is_now, "full")
+    # at most one row a side; matching NULLs in the join above would shuffle all rows once more
+    keyless = before.where(was.isNull()).join(after.where(is_now.isNull()), was.eqNullSafe(is_now), "full")
+    found = keyed.union(keyless).select(F.coalesce(was, is_now).alias(key), change.alias("change"), differing.alias("differing"))
+    found = found.where((C("change") != "changed") | (C("differing") != ""))
+    return found.select(key, "change", F.when(C("change") == "changed", C("differing")).alias("changed_columns"))

@@ -94,6 +94,15 @@ def test_changes_between_deliveries(spark):
     assert delivery_changes(old, old, "id").count() == 0
 
 
+def test_deliveries_are_compared_in_one_pass(spark):
+    """No job runs before the result is asked for, and a missing key is a key like any other."""
+    spark.sparkContext.setJobGroup("compare", "compare")
+    old, new = (spark.createDataFrame([(None, x), (1, "a")], "id long, a string") for x in ("a", "b"))
+    changes = delivery_changes(old, new, "id")
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("compare")
+    assert [tuple(r) for r in changes.collect()] == [(None, "changed", "a")]
+
+
 def test_money_flow_ranking(spark, ledger, scratch):
     moves = defaultdict(float)
     for r in {r.trans_id: r for r in ledger.collect()}.values():
