@@ -69,24 +69,35 @@ def monthly_balance_panel(trans: DataFrame) -> DataFrame:
     """Per account and calendar month, without gaps, from the account's first ledger date to the
     last of the whole ledger: its rows, its closing balance and its mean daily balance.
 
-    Each day's last balance holds until the account's next day with rows. Such a span is cut
-    at month ends, and the parts are summed by month.
+    ``sum_before`` adds up an account's daily balances before a date. A month's total is the
+    difference between two such sums, read off its last day with rows and that of the month
+    before it with rows. Quiet months are added last, so nothing is held in memory for them.
     """
     rows = _dated(trans, "balance")
     days = rows.groupBy("account_id", "date").agg(F.count(F.lit(1)).alias("n"), F.max_by("balance", "trans_id").alias("balance"))
-    latest = rows.agg(F.max("date")).scalar()
-    until = F.coalesce(F.date_sub(F.lead("date").over(Window.partitionBy("account_id").orderBy("date")), 1), C("latest"))
-    spans = days.withColumn("latest", latest).withColumn("until", until)
-    parts = spans.withColumn("month", F.explode(F.sequence(_month(C("date")), _month(C("until")), F.expr("interval 1 month"))))
-    held = F.date_diff(F.least("until", F.last_day("month")), F.greatest("date", "month")) + 1
-    months = parts.withColumn("held", held).groupBy("account_id", "month").agg(
-        F.sum(F.when(C("date") >= C("month"), C("n")).otherwise(0)).alias("n_trans"),
-        F.max_by("balance", "date").alias("closing_balance"),
-        F.sum(C("balance").cast("long") * C("held")).cast("decimal(20,0)").alias("total"),
-        F.sum("held").cast("decimal(10,0)").alias("held"),
+    by_day = Window.partitionBy("account_id").orderBy("date")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    days = days.select("*", _month(C("date")).alias("month"), F.lead("date").over(by_day).alias("next"), (F.lag("balance").over(by_day).cast("long") * F.date_diff("date", F.lag("date").over(by_day))).alias("held_before"))
+    days = days.select("*", F.coalesce(F.sum("held_before").over(so_far), F.lit(0)).alias("sum_before"), F.sum("n").over(so_far).alias("n_so_far"), F.min("date").over(so_far).alias("first"))
+
+    latest = trans.where(C("account_id").isNotNull()).agg(F.max("date")).scalar()
+    ends = days.where(C("next").isNull() | (C("next") > F.last_day("date"))).withColumn("latest", latest)
+    earlier = {c: F.lag(c).over(by_day) for c in ("date", "balance", "sum_before", "n_so_far")}
+    sum_at_start = earlier["sum_before"] + earlier["balance"].cast("long") * F.date_diff("month", earlier["date"])
+    end = F.least(F.last_day("date"), "latest")
+    ends = ends.select(
+        "account_id", "month", "balance", (C("n_so_far") - F.coalesce(earlier["n_so_far"], F.lit(0))).alias("n"),
+        (C("sum_before") + C("balance").cast("long") * (F.date_diff(end, "date") + 1) - F.coalesce(sum_at_start, F.lit(0))).cast("decimal(20,0)").alias("total"),
+        (F.date_diff(end, F.greatest("month", "first")) + 1).cast("decimal(10,0)").alias("held"),
+        F.coalesce(F.add_months(_month(C("next")), -1), _month(C("latest"))).alias("until"),
+    )
+    months = ends.withColumnRenamed("month", "active").withColumn("month", F.explode(F.sequence("active", "until", F.expr("interval 1 month"))))
+    active = C("month") == C("active")
+    mean = F.when(active, F.round(C("total") / C("held"), 2)).otherwise(C("balance")).cast("decimal(14,2)")
+    return months.select(
+        "account_id", F.year("month").alias("year"), F.month("month").alias("month"),
+        F.when(active, C("n")).otherwise(0).alias("n_trans"), C("balance").alias("closing_balance"), mean.alias("avg_balance"),
     )
-    mean = F.round(C("total") / C("held"), 2).cast("decimal(14,2)")
-    return months.select("account_id", F.year("month").alias("year"), F.month("month").alias("month"), "n_trans", "closing_balance", mean.alias("avg_balance"))
 
 
 def loan_arrears_by_month(raw_trans: DataFrame, loan: DataFrame) -> DataFrame:

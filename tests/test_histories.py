@@ -80,6 +80,12 @@ def test_monthly_balance_panel(ledger):
     assert set(got) == panel(ledger.collect())
 
 
+def test_quiet_months_are_added_last(ledger):
+    """Nothing is grouped after the quiet months are there, as groups are held in memory."""
+    plan = histories.monthly_balance_panel(ledger)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" in plan and "Aggregate" not in plan[:plan.index("Generate explode")].split("scalar-subquery")[0]
+
+
 def test_empty_ledger(spark):
     empty = spark.createDataFrame([], LEDGER)
     assert histories.overdraft_episodes(empty).count() == 0
