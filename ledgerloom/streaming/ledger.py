@@ -9,10 +9,14 @@ resumes where it left off, and writes through an exactly-once sink:
   rows go to a changelog table partitioned by batch id; a replayed batch overwrites only its
   own partition, and the current result is the latest row per key. No watermark is used:
   late, backdated rows must still update their group, however late they arrive.
+* ``account_monthly_totals`` has a group for every second transaction, too many for a state store. It
+  keeps the rows it has counted in a table, and each micro-batch adds the totals of its new transactions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -60,13 +64,26 @@ class Changelog:
     Readers take the newest complete snapshot and the batches after it, so what they read
     doesn't grow with the number of batches. Folders of earlier batches and snapshots are no longer
     read and may be deleted.
+
+    With ``add_up``, updates are amounts to add instead of new values: it turns any updates into
+    one row per key. Snapshots hold all columns, or only those in ``kept``.
     """
 
-    def __init__(self, path: str, keys: list[str], schema: StructType, snapshot_every: int = 50):
+    def __init__(
+        self,
+        path: str,
+        keys: list[str],
+        schema: StructType,
+        snapshot_every: int = 50,
+        add_up: Callable[[DataFrame], DataFrame] | None = None,
+        kept: list[str] | None = None,
+    ):
         self.path = path
         self.keys = keys
         self.schema = StructType([*schema.fields, StructField(BATCH, LongType())])
         self.snapshot_every = snapshot_every
+        self.add_up = add_up
+        self.kept = kept or schema.fieldNames()
 
     def create(self, spark: SparkSession) -> None:
         """Make the table's folder, so that it can be read before the first update."""
@@ -82,10 +99,13 @@ class Changelog:
             .parquet(self.path)
         )
         if (batch_id + 1) % self.snapshot_every == 0:
-            columns = [c for c in self.schema.fieldNames() if c != BATCH]
-            latest = self.current(batch.sparkSession, columns, before=batch_id)
+            latest = self.current(batch.sparkSession, self.kept, before=batch_id)
             latest.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{self.path}-snapshots/{batch_id}")
 
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The stored updates of one batch."""
+        return spark.read.schema(self.schema).parquet(self.path).where(C(BATCH) == batch_id).drop(BATCH)
+
     def _snapshots(self, spark: SparkSession) -> list[int]:
         """The batches after which a complete snapshot was stored."""
         folder = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}-snapshots/*/_SUCCESS")
@@ -102,8 +122,12 @@ class Changelog:
         return log.where(C(BATCH) > max(complete)).unionByName(snapshot)
 
     def current(self, spark: SparkSession, columns: list[str], before: int | None = None) -> DataFrame:
-        """The latest row of every key (partial-aggregated ``max_by`` over batch ids)."""
+        """The latest row of every key (partial-aggregated ``max_by`` over batch ids), or the sum of its updates."""
         values = [c for c in columns if c not in self.keys]
+        if self.add_up is not None:
+            return self.add_up(self.updates(spark, before)).select(*columns)
+        if not values:
+            return self.updates(spark, before).select(*columns).distinct()
         latest = self.updates(spark, before).groupBy(*self.keys).agg(
             F.max_by(F.struct(*[C(c) for c in values]), C(BATCH)).alias("_row")
         )
@@ -166,26 +190,70 @@ MONTHLY_COLUMNS = [
 ]
 
 
+def _add_up_months(parts: DataFrame) -> DataFrame:
+    """One row per account and month from totals of parts of its transactions."""
+    return parts.groupBy("account_id", "year", "month").agg(
+        *[F.sum(c).alias(c) for c in ("n_trans", "credit_total", "debit_total")],
+        F.min("min_balance").alias("min_balance"),
+        F.max("max_balance").alias("max_balance"),
+    )
+
+
+def _without_known(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is not in ``known``.
+
+    The keys in question are looked for among the known ones first: if they are few, they are broadcast and
+    the known keys are only scanned, never shuffled.
+    """
+    same = C(f"known.{key}").eqNullSafe(C(f"rows.{key}"))
+    found = known.alias("known").join(rows.select(key).alias("rows"), same, "left_semi")
+    return rows.alias("rows").join(found.alias("known"), same, "left_anti")
+
+
 def account_monthly_totals(spark: SparkSession, stream: DataFrame, paths: StreamPaths, available_now: bool = True) -> DataFrame:
     """Per-account monthly ledger totals, each trans_id counted once, late rows updating
-    their own month."""
-    deposit = C("type") == F.lit("deposit")
-    updates = (
-        clean_trans(stream)
-        .where(C("account_id").isNotNull() & C("date").isNotNull())
-        .dropDuplicates(["trans_id"])
-        .groupBy("account_id", F.year("date").alias("year"), F.month("date").alias("month"))
-        .agg(
-            F.count(F.lit(1)).alias("n_trans"),
-            F.sum(F.when(deposit, C("amount")).otherwise(0)).cast("bigint").alias("credit_total"),
-            F.sum(F.when(~deposit, C("amount")).otherwise(0)).cast("bigint").alias("debit_total"),
-            F.min("balance").alias("min_balance"),
-            F.max("balance").alias("max_balance"),
+    their own month.
+
+    Each batch is stored first. Its transactions that no earlier batch had are then added up by month, and
+    these sums are stored too. A replayed batch overwrites its own rows and sums.
+    """
+    arriving = clean_trans(stream).select("trans_id", "account_id", "date", "type", "amount", "balance")
+
+    def monthly(rows: DataFrame) -> DataFrame:
+        once = rows.withColumn("deposit", C("type") == F.lit("deposit")).drop("type").dropDuplicates(["trans_id"])
+        return _add_up_months(
+            once.select(
+                "account_id",
+                F.year("date").alias("year"),
+                F.month("date").alias("month"),
+                F.lit(1).alias("n_trans"),
+                F.when(C("deposit"), C("amount")).otherwise(0).alias("credit_total"),
+                F.when(~C("deposit"), C("amount")).otherwise(0).alias("debit_total"),
+                C("balance").alias("min_balance"),
+                C("balance").alias("max_balance"),
+            )
         )
-    )
-    return _aggregate_to_changelog(
-        spark, updates, ["account_id", "year", "month"], MONTHLY_COLUMNS, paths, available_now
-    )
+
+    counted = Changelog(f"{paths.output}/rows", ["trans_id"], arriving.schema, kept=["trans_id"])
+    totals = Changelog(f"{paths.output}/totals", ["account_id", "year", "month"], monthly(arriving).schema, add_up=_add_up_months)
+    counted.create(spark)
+    totals.create(spark)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        # filtered here, not in the stream, where the filter would parse every date once more
+        counted.write_batch(batch.where(C("account_id").isNotNull() & C("date").isNotNull()), batch_id)
+        new = counted.batch(spark, batch_id)
+        if batch_id > 0:
+            earlier = counted.updates(spark, before=batch_id).where(C(BATCH) < batch_id)
+            new = _without_known(new, earlier.select("trans_id"), "trans_id")
+        totals.write_batch(monthly(new), batch_id)
+
+    # a folder of its own: progress saved with a state store does not fit these tables
+    writer = arriving.writeStream.option("checkpointLocation", f"{paths.checkpoint}/rows").foreachBatch(update)
+    query = (writer.trigger(availableNow=True) if available_now else writer).start()
+    if available_now:
+        run_to_end(query)
+    return totals.current(spark, MONTHLY_COLUMNS)
 
 
 def first_negative_balance(spark: SparkSession, stream: DataFrame, paths: StreamPaths, available_now: bool = True) -> DataFrame:

@@ -10,7 +10,7 @@ from ledgerloom import CORRECTED
 from ledgerloom.plans import features as feat
 from ledgerloom.plans import reports as rep
 from ledgerloom.plans.cleaning import clean_loan, clean_trans
-from ledgerloom.sources.raw import RawTables
+from ledgerloom.sources.raw import RAW_SCHEMAS, RawTables
 from ledgerloom.plans.histories import loan_arrears_by_month
 from ledgerloom.streaming import ledger as streams
 from ledgerloom.streaming.arrears import COLUMNS, loan_arrears
@@ -144,3 +144,37 @@ def test_changelog_snapshots(spark, scratch):
             log.write_batch(spark.createDataFrame(list(values.items()), schema), batch)
     assert rows(log.current(spark, ["k", "v"])) == [(1, 4), (2, 2), (3, 5), (4, 7)]
     assert log.updates(spark).count() == 5 and sorted(log._snapshots(spark)) == [2, 5]
+
+
+def test_monthly_totals_keep_no_state_in_memory(spark, scratch):
+    """Three deliveries, one a batch, with a stop before the last: a late row, copies within a delivery and
+    across deliveries, and undated rows. What was counted is in tables, so no state store is needed."""
+    row = lambda i, account, date, type_, amount: (i, account, date, type_, "", amount, str(i), "", "", "")
+    deliveries = [
+        [row(1, 7, "930101", "PRIJEM", "10"), row(1, 7, "930101", "PRIJEM", "10"), row(2, 7, "930201", "VYDAJ", "4")],
+        [row(1, 7, "930101", "PRIJEM", "10"), row(3, 7, "930131", "VYDAJ", "5"), row(4, 7, None, "VYDAJ", "5")],
+        [row(3, 7, "930131", "VYDAJ", "5"), row(2, 7, "930201", "VYDAJ", "4"), row(5, 8, "930201", "PRIJEM", "6")],
+    ]
+    parts = [spark.createDataFrame(d, RAW_SCHEMAS["trans"]) for d in deliveries]
+    landing = os.path.join(scratch, "landing")
+    paths = streams.StreamPaths(spark, "totals", scratch)
+    for upto in (2, 3):
+        land(parts, landing, upto)
+        got = streams.account_monthly_totals(spark, streams.raw_trans_stream(spark, landing, "*/*.parquet", max_files=1), paths)
+    assert rows(got) == [(7, 1993, 1, 2, 10, 5, 1, 3), (7, 1993, 2, 1, 0, 4, 2, 2), (8, 1993, 2, 1, 6, 0, 5, 5)]
+    assert "state" not in [name for _, folders, _ in os.walk(scratch) for name in folders]
+
+
+def test_changelog_adds_up(spark, scratch):
+    """Amounts to add, with a snapshot every second batch and every batch tried twice."""
+    schema = spark.createDataFrame([], "k long, v long").schema
+    add_up = lambda updates: updates.groupBy("k").agg(F.sum("v").alias("v"))
+    log = streams.Changelog(os.path.join(scratch, "log"), ["k"], schema, snapshot_every=2, add_up=add_up)
+    keys = streams.Changelog(os.path.join(scratch, "keys"), ["k"], schema, snapshot_every=2, kept=["k"])
+    for batch, values in enumerate([{1: 1, 2: 1}, {2: 2}, {3: 3}, {1: 4}, {3: 5}]):
+        for _ in range(2):
+            for table in (log, keys):
+                table.write_batch(spark.createDataFrame(list(values.items()), schema), batch)
+    assert rows(log.current(spark, ["k", "v"])) == [(1, 5), (2, 3), (3, 8)]
+    assert rows(keys.current(spark, ["k"])) == [(1,), (2,), (3,)]
+    assert rows(keys.batch(spark, 3)) == [(1, 4)]
